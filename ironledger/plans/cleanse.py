@@ -62,10 +62,14 @@ def consumer_hwm(store: CleansedStore, consumer: str) -> int:
     return NO_EVENT if row is None or row["hwm"] is None else int(row["hwm"])
 
 
-def pending(ingest_log: DataFrame, hwm: int, max_events: int | None = None) -> list[tuple[int, str | None]]:
-    """(event_id, file) of logged events above ``hwm``, ascending; log rows only."""
-    rows = (event_files(ingest_log).where(F.col("event_id") > F.lit(hwm))
-            .orderBy("event_id"))
+def pending(ingest_log: DataFrame, hwm: int, max_events: int | None = None,
+            through_event: int | None = None) -> list[tuple[int, str | None]]:
+    """(event_id, file) of logged events above ``hwm`` (and at most
+    ``through_event``), ascending; these are log rows only."""
+    rows = event_files(ingest_log).where(F.col("event_id") > F.lit(hwm))
+    if through_event is not None:
+        rows = rows.where(F.col("event_id") <= F.lit(through_event))
+    rows = rows.orderBy("event_id")
     if max_events is not None:
         rows = rows.limit(max_events)
     return [(int(r["event_id"]), r["file"]) for r in rows.collect()]
@@ -105,13 +109,16 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int,
 
 def run_cleanse(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
                 consumer: str, max_events: int | None = None,
+                through_event: int | None = None,
                 after_append: Callable[[], None] | None = None) -> RunSummary:
     """One cleanse run for ``consumer``: fails on an empty ingest log and does
-    nothing when no event is pending."""
+    nothing when no event is pending. ``max_events`` and ``through_event``
+    bound the run; ``after_append`` is called between the row append and the
+    flag rewrite (a hook for recovery drills)."""
     if ingest_log.select("event_id").limit(1).count() == 0:
         raise EmptyIngestLog("the ingest log is empty")
     hwm = consumer_hwm(store, consumer)
-    events = pending(ingest_log, hwm, max_events)
+    events = pending(ingest_log, hwm, max_events, through_event)
     if not events:
         return RunSummary(STATUS_NO_NEW_EVENTS, 0, 0, 0)
     return cleanse_events(store, raw, events, run, consumer, after_append)

@@ -121,6 +121,12 @@ class CleansedStore:
     def replace_deleted(self, deleted_hashes: DataFrame) -> None:
         deleted_hashes.select("row_hash").write.insertInto(self.deleted_table, overwrite=True)
 
+    def seed_process_log(self, rows: DataFrame) -> None:
+        """Copies existing process-log rows into the store unchanged (repeats kept)."""
+        (rows.select(*PROCESS_LOG_COLUMNS)
+         .withColumn("process_ts", F.col("process_ts").cast("timestamp_ntz"))
+         .write.mode("append").partitionBy("event_consumer").parquet(self.process_log_path))
+
     def append_process_entries(self, entries: DataFrame) -> None:
         """Appends process-log rows whose process_id is not yet recorded."""
         fresh = entries.join(self.process_log().select("process_id"), "process_id", "left_anti")
