@@ -187,3 +187,27 @@ WITH u AS (SELECT process_id, event_consumer, event_id FROM process_log
 SELECT process_id, event_consumer, event_id, max(event_id) OVER (PARTITION BY event_consumer) AS current_event_hwm
 FROM u
 """
+
+
+# Example ad-hoc statement of the SQL report: live cleansed rows per
+# federation for one sex, with each file's raw row count of that month.
+SQL_REPORT_TEXT = """
+SELECT c.federation,
+       count(*) AS live_rows,
+       (SELECT max(event_id) FROM {ingest_log}) AS latest_event_id,
+       (SELECT count(*) FROM {raw} r WHERE r.year = :year AND r.month = :month) AS raw_rows_in_month
+FROM {cleansed} c
+WHERE NOT c.is_deleted AND c.sex = :sex
+GROUP BY c.federation
+"""
+SQL_REPORT_PARAMS = {"sex": "F", "year": "2024", "month": "06"}
+
+
+def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs a parameterized SQL text over the cleansed, raw and log tables."""
+    from ironledger.plans.sql import run_sql
+
+    store, _ = full_cleanse(spark, tables_dir, "sql")
+    return run_sql(spark, SQL_REPORT_TEXT, SQL_REPORT_PARAMS,
+                   cleansed=store.cleansed(), raw=raw_table(spark, tables_dir),
+                   ingest_log=ingest_log(spark, tables_dir), process_log=process_log(spark, tables_dir))

@@ -100,6 +100,13 @@ class CleansedStore:
                 .select(*S.CLEANSED_COLUMNS, "row_hash", *AUDIT_STORED,
                         F.coalesce("_deleted", F.lit(False)).alias("is_deleted")))
 
+    def row_events(self) -> DataFrame:
+        """row_hash, first_event_id, is_deleted for every stored row."""
+        flags = self.deleted().withColumn("_deleted", F.lit(True))
+        return (self.rows().select("row_hash", "first_event_id").join(flags, "row_hash", "left")
+                .select("row_hash", "first_event_id",
+                        F.coalesce("_deleted", F.lit(False)).alias("is_deleted")))
+
     def process_log(self) -> DataFrame:
         schema = ("process_id string, event_consumer string, event_id bigint, "
                   "current_event_hwm bigint, process_ts timestamp_ntz, process_detail string")
