@@ -74,18 +74,24 @@ def error_report(lines: DataFrame) -> DataFrame:
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """file_path, header_ok, records, valid_records, invalid_records; the
-    counts are NULL for rejected files."""
-    parsed = parsed_records(lines)
-    verdicts = header_verdicts(parsed)
-    counts = (checked(body_records(parsed)).groupBy("file_path")
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.count_if("valid").alias("valid_records"),
-                   F.count_if(~F.col("valid")).alias("invalid_records")))
+    counts are NULL for rejected files.
+
+    One aggregation per file does it all: the header verdict is taken from
+    record 1 and every later record is checked as if the file were accepted;
+    the counts are dropped for rejected files. Partial aggregation keeps a
+    large file from landing in one task."""
+    expected = F.array(*[F.lit(h) for h in S.SOURCE_HEADER])
+    is_header = F.col("record_number") == 1
+    body = F.col("record_number") >= 2
+    per_file = (checked(parsed_records(lines)).groupBy("file_path")
+                .agg(F.max(F.when(is_header, F.col("fields") == expected)).alias("header_ok"),
+                     F.count_if(body).alias("records"),
+                     F.count_if(body & F.col("valid")).alias("valid_records"),
+                     F.count_if(body & ~F.col("valid")).alias("invalid_records")))
     ok = F.col("header_ok")
-    return (verdicts.join(counts, "file_path", "left")
-            .select("file_path", "header_ok",
-                    *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
-                      for c in ("records", "valid_records", "invalid_records")]))
+    return per_file.select("file_path", "header_ok",
+                           *[F.when(ok, F.col(c)).cast("bigint").alias(c)
+                             for c in ("records", "valid_records", "invalid_records")])
 
 
 def validation_summary(lines: DataFrame) -> DataFrame:
@@ -104,12 +110,14 @@ def snapshot_table(lines: DataFrame, file_path: str) -> DataFrame:
     header name (NULL when the header lacks one), values as text, empty
     fields NULL."""
     parsed = parsed_records(lines.where(F.col("file_path") == F.lit(file_path)))
-    header = (parsed.where(F.col("record_number") == 1)
-              .select("file_path", F.col("fields").alias("header")))
-    recs = body_records(parsed).join(header, "file_path")
+    # The header is one record of metadata: read it once, then pick fields
+    # by position.
+    first = parsed.where(F.col("record_number") == 1).select("fields").first()
+    header = list(first["fields"]) if first is not None else []
 
     def value(h: str) -> Column:
-        pos = F.array_position("header", F.lit(h))
-        return F.nullif(F.when(pos > 0, F.element_at("fields", pos.cast("int"))), F.lit(""))
+        if h not in header:
+            return F.lit(None).cast("string")
+        return F.nullif(F.element_at("fields", header.index(h) + 1), F.lit(""))
 
-    return recs.select(*[value(h).alias(h) for h in S.SOURCE_HEADER])
+    return body_records(parsed).select(*[value(h).alias(h) for h in S.SOURCE_HEADER])

@@ -12,8 +12,10 @@ file in one task, so the sum is computed in two levels instead:
      indices; a window inside each (file, chunk) gives each line's running
      quote count and, for both possible parities entering the chunk, how
      many records end before it;
-  2. one row per chunk (a small table) is folded per file with a window to
-     get the parity entering each chunk and the records ended before it;
+  2. separately, each chunk's lines are summarized into one row (quote count
+     and records ending for either entering parity), and that small table is
+     folded per file with a window to get the parity entering each chunk
+     and the records ended before it;
   3. the chunk offsets are joined back, giving each line its record number.
 
 Single-line records (nearly all) are parsed in place; only lines of
@@ -37,29 +39,50 @@ def _quotes(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
 
+def _chunk_summaries(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """One row per (file, chunk): the chunk's quote count and how many of its
+    lines end with an even / odd running count from the chunk start.
+
+    Built from the lines directly: each chunk's (line_index, quotes) pairs,
+    at most ``chunk_lines`` small structs, are sorted and folded."""
+    pairs = (lines.select("file_path", "line_index", _quotes(F.col("line")).alias("q"))
+             .withColumn("chunk", F.floor(F.col("line_index") / chunk_lines)))
+    folded = F.aggregate(
+        F.sort_array(F.collect_set(F.struct("line_index", "q"))),
+        F.struct(F.lit(0).cast("bigint").alias("q"), F.lit(0).cast("bigint").alias("even"),
+                 F.lit(0).cast("bigint").alias("odd")),
+        lambda acc, x: F.struct(
+            (acc["q"] + x["q"]).alias("q"),
+            (acc["even"] + F.when((acc["q"] + x["q"]) % 2 == 0, 1).otherwise(0)).alias("even"),
+            (acc["odd"] + F.when((acc["q"] + x["q"]) % 2 == 1, 1).otherwise(0)).alias("odd")))
+    return (pairs.groupBy("file_path", "chunk").agg(folded.alias("s"))
+            .select("file_path", "chunk", F.col("s.q").alias("chunk_q"),
+                    F.col("s.even").alias("chunk_even"), F.col("s.odd").alias("chunk_odd")))
+
+
 def numbered_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Each line with its record number within its file (1 = header record),
     and flags ``starts`` / ``ends`` telling whether the line opens or closes
     a record. Repeated (file_path, line_index) rows are copies and count once."""
-    rows = (lines.select("file_path", "line_index", "line")
-            .withColumn("chunk", F.floor(F.col("line_index") / chunk_lines))
-            .repartition("file_path", "chunk")
-            .groupBy("file_path", "chunk", "line_index").agg(F.max("line").alias("line"))
-            .withColumn("q", _quotes(F.col("line"))))
     in_chunk = Window.partitionBy("file_path", "chunk").orderBy("line_index")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    # Copies of a line sit next to each other in the chunk's sort order, so
+    # comparing with the previous row drops them without another aggregation.
+    rows = (lines.select("file_path", "line_index", "line")
+            .withColumn("chunk", F.floor(F.col("line_index") / chunk_lines))
+            .withColumn("_prev", F.lag("line_index").over(in_chunk))
+            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_index")))
+            .drop("_prev")
+            .withColumn("q", _quotes(F.col("line"))))
     rows = rows.withColumn("local_q", F.sum("q").over(upto))
     even = (F.col("local_q") % 2) == 0
     rows = (rows
             .withColumn("even_before", F.coalesce(F.count_if(even).over(before), F.lit(0)))
             .withColumn("odd_before", F.coalesce(F.count_if(~even).over(before), F.lit(0))))
 
-    chunks = (rows.groupBy("file_path", "chunk")
-              .agg(F.sum("q").alias("chunk_q"),
-                   F.count_if(even).alias("chunk_even"),
-                   F.count_if(~even).alias("chunk_odd")))
     by_file = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = _chunk_summaries(lines, chunk_lines)
     chunks = chunks.withColumn("enter_odd", (F.coalesce(F.sum("chunk_q").over(by_file), F.lit(0)) % 2) == 1)
     ends_in_chunk = F.when(F.col("enter_odd"), F.col("chunk_odd")).otherwise(F.col("chunk_even"))
     chunks = (chunks.withColumn("ends_in_chunk", ends_in_chunk)
@@ -81,8 +104,11 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """file_path, record_number, first_line_index, physical_lines, text.
 
     Lines of a multi-line record are joined with '\\n' in line order; only
-    those lines are shuffled to be grouped."""
-    numbered = numbered_lines(lines, chunk_lines)
+    those lines are shuffled to be grouped. The numbered lines feed several
+    branches, so they are written once to the session's checkpoint folder
+    (a reliable checkpoint that survives executor loss) instead of being
+    recomputed per branch."""
+    numbered = numbered_lines(lines, chunk_lines).checkpoint(eager=True)
     single = (numbered.where(F.col("starts") & F.col("ends"))
               .select("file_path", "record_number",
                       F.col("line_index").alias("first_line_index"),
@@ -101,12 +127,17 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """The record's fields as read: split on commas outside quotes; a quoted
-    field loses its outer quotes and a doubled quote becomes one."""
+    field loses its outer quotes and a doubled quote becomes one.
+
+    Records without any quote (nearly all) take a plain split on ','; only
+    quoted ones pay for the quote-aware pattern."""
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-    return F.transform(F.split(text, _FIELD_SPLIT, -1), unquote)
+    plain = F.split(text, ",", -1)
+    quoted = F.transform(F.split(text, _FIELD_SPLIT, -1), unquote)
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
 
 def parsed_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
