@@ -11,10 +11,12 @@ copy of the dataset. All operators here
   * replace the long ``source_file`` text by a small snapshot number through
     a join with the snapshot catalog (one row per landed file, so tiny; the
     adaptive planner broadcasts it after checking its real size);
-  * collapse copies with ``groupBy(row_hash, snapshot)`` first, whose partial
-    aggregation runs before the shuffle, so a content repeated millions of
-    times never lands in one task, and only then aggregate per hash, where a
-    hash has at most one row per snapshot.
+  * aggregate once per hash, with partial aggregation before the shuffle, so
+    a content repeated millions of times is combined map-side and never
+    lands in one task. Where the set of snapshots holding a hash is needed,
+    it is collected as a set of snapshot numbers, bounded by the number of
+    snapshots (not by the data), which keeps these reports to one large
+    shuffle.
 """
 
 from __future__ import annotations
@@ -67,13 +69,20 @@ def snapshot_catalog(raw: DataFrame, chosen_suffix: str | None = None) -> DataFr
     return cat
 
 
+def numbered(raw: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Raw rows hashed, with their snapshot number ``seq`` (and the catalog's
+    other columns) in place of nothing: a join to the one-row-per-file
+    catalog, broadcast by the planner after it measures the catalog."""
+    cat = catalog if catalog is not None else snapshot_catalog(raw)
+    return hashed(raw).join(cat.drop("year", "month", "day"), "source_file")
+
+
 def presence(raw: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Distinct (row_hash, seq) pairs: which snapshot holds which content.
 
     ``extra`` adds content-derived values (equal for every copy of a hash up
     to NULL versus ''), kept with ``max``, which prefers a non-NULL value."""
-    catalog = snapshot_catalog(raw).select("source_file", "seq")
-    rows = hashed(raw).join(catalog, "source_file")
+    rows = numbered(raw)
     aggs = [F.max(v).alias(k) for k, v in (extra or {}).items()]
     if not aggs:
         return rows.select("row_hash", "seq").distinct()
@@ -175,9 +184,9 @@ def partitions(raw: DataFrame) -> DataFrame:
 
 def hash_history(raw: DataFrame) -> DataFrame:
     """Per hash: first_seq, last_seq, snapshots (how many hold it)."""
-    return (presence(raw).groupBy("row_hash")
+    return (numbered(raw).groupBy("row_hash")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-                 F.count(F.lit(1)).alias("snapshots")))
+                 F.size(F.collect_set("seq")).alias("snapshots")))
 
 
 def revived_rows(raw: DataFrame, suffix: str) -> DataFrame:
@@ -187,11 +196,11 @@ def revived_rows(raw: DataFrame, suffix: str) -> DataFrame:
     Every snapshot holding the hash lies in [first, chosen], so the gaps are
     (chosen - first + 1) - snapshots; no per-hash list is built."""
     catalog = snapshot_catalog(raw, suffix)
-    hist = (presence(raw).join(catalog.select("seq", "chosen_seq"), "seq")
+    hist = (numbered(raw, catalog.select("source_file", "seq", "chosen_seq"))
             .where(F.col("seq") <= F.col("chosen_seq"))
             .groupBy("row_hash", "chosen_seq")
             .agg(F.min("seq").alias("first_seq"),
-                 F.count(F.lit(1)).alias("snapshots"),
+                 F.size(F.collect_set("seq")).alias("snapshots"),
                  F.max(F.col("seq") == F.col("chosen_seq")).alias("in_chosen")))
     gaps = F.col("chosen_seq") - F.col("first_seq") + 1 - F.col("snapshots")
     return (hist.where(F.col("in_chosen") & (gaps > 0))
@@ -218,8 +227,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     from ironledger.functions.rules import date_value
 
     catalog = snapshot_catalog(raw)
-    firsts = (presence(raw, {"date": F.col("date")})
-              .groupBy("row_hash")
+    firsts = (numbered(raw, catalog.select("source_file", "seq")).groupBy("row_hash")
               .agg(F.min("seq").alias("seq"), F.max("date").alias("date")))
     later = catalog.where(F.col("seq") > 1)
     counted = (firsts.join(later.select("seq", "prev_landed"), "seq")
@@ -236,27 +244,26 @@ def changes_by_federation(raw: DataFrame) -> DataFrame:
     """Per snapshot after the first and federation: hashes added and removed
     against the snapshot landed just before.
 
-    A window over each hash's snapshot numbers finds the gaps: a presence at
-    ``s`` not preceded by ``s-1`` is an addition at ``s`` (if s > 1); one not
-    followed by ``s+1`` is a removal at ``s+1`` (if a later snapshot
-    exists). A hash has at most one row per snapshot, so window groups stay
-    bounded by the number of snapshots."""
+    One aggregation per hash collects the set of snapshot numbers holding
+    it (at most one entry per snapshot). A number ``s`` in the set without
+    ``s-1`` is an addition at ``s`` (if s > 1); one without ``s+1`` is a
+    removal at ``s+1`` (if a later snapshot exists). The changes are then
+    counted per (snapshot, federation), combining map-side."""
     catalog = snapshot_catalog(raw)
-    pres = presence(raw, {"federation": federation_key()})
-    by_hash = Window.partitionBy("row_hash").orderBy("seq")
-    marked = (pres
-              .withColumn("prev_seq", F.lag("seq").over(by_hash))
-              .withColumn("next_seq", F.lead("seq").over(by_hash))
-              .join(catalog.select("seq", F.col("n_snapshots").alias("n")), "seq"))
-    added = (marked.where((F.col("seq") > 1) & (F.col("prev_seq").isNull()
-                                                  | (F.col("prev_seq") != F.col("seq") - 1)))
-             .select(F.col("seq").alias("at"), "federation", F.lit(1).alias("a"), F.lit(0).alias("r")))
-    removed = (marked.where((F.col("seq") < F.col("n")) & (F.col("next_seq").isNull()
-                                                           | (F.col("next_seq") != F.col("seq") + 1)))
-               .select((F.col("seq") + 1).alias("at"), "federation", F.lit(0).alias("a"), F.lit(1).alias("r")))
-    changes = (added.unionByName(removed)
-               .groupBy("at", "federation")
-               .agg(F.sum("a").alias("added"), F.sum("r").alias("removed")))
+    per_hash = (numbered(raw, catalog.select("source_file", "seq", "n_snapshots"))
+                .groupBy("row_hash")
+                .agg(F.array_sort(F.collect_set("seq")).alias("seqs"),
+                     F.max(federation_key()).alias("federation"),
+                     F.max("n_snapshots").alias("n")))
+    held = F.col("seqs")
+    added = F.transform(F.filter(held, lambda x: (x > 1) & ~F.array_contains(held, x - 1)),
+                        lambda x: F.struct(x.alias("at"), F.lit(1).alias("a"), F.lit(0).alias("r")))
+    removed = F.transform(
+        F.filter(held, lambda x: (x < F.col("n")) & ~F.array_contains(held, x + 1)),
+        lambda x: F.struct((x + 1).alias("at"), F.lit(0).alias("a"), F.lit(1).alias("r")))
+    changes = (per_hash.select("federation", F.explode(F.concat(added, removed)).alias("c"))
+               .groupBy(F.col("c.at").alias("at"), "federation")
+               .agg(F.sum("c.a").alias("added"), F.sum("c.r").alias("removed")))
     return (changes.join(catalog.select(F.col("seq").alias("at"), "source_file"), "at")
             .select("source_file", "federation",
                     F.col("added").cast("bigint").alias("added"),
