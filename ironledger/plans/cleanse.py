@@ -75,6 +75,26 @@ def pending(ingest_log: DataFrame, hwm: int, max_events: int | None = None,
     return [(int(r["event_id"]), r["file"]) for r in rows.collect()]
 
 
+_PARTITION_PATH = r".*/year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+$"
+
+
+def pending_files_filter(files: list[str]):
+    """Rows of ``files``: a source_file filter, plus, for paths laid out as
+    ``.../year=Y/month=M/day=D/<file>``, equality filters on the partition
+    columns so a partitioned raw table reads only those folders."""
+    import re
+
+    condition = F.col("source_file").isin(files)
+    parts = [re.match(_PARTITION_PATH, f) for f in files]
+    if files and all(parts):
+        by_day = None
+        for y, m, d in sorted({p.groups() for p in parts}):
+            day = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
+            by_day = day if by_day is None else (by_day | day)
+        condition = condition & by_day
+    return condition
+
+
 def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int, str | None]],
                    run: Run, consumer: str,
                    after_append: Callable[[], None] | None = None) -> RunSummary:
@@ -88,7 +108,7 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int,
         for e, f in with_file:
             first_event.setdefault(f, e)
         lookup = spark.createDataFrame(sorted(first_event.items()), "source_file string, event_id bigint")
-        batch = (raw.where(F.col("source_file").isin(files))
+        batch = (raw.where(pending_files_filter(files))
                  .join(broadcast_if_small(lookup, len(first_event)), "source_file"))
         candidates = C.candidate_rows(batch, "event_id").withColumnRenamed("event_id", "first_event_id")
         new = C.unseen(candidates, store.rows())
@@ -100,7 +120,7 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int,
         if after_append is not None:
             after_append()
         last_file = with_file[-1][1]
-        keep = hashed(raw.where(F.col("source_file") == F.lit(last_file))).select("row_hash")
+        keep = hashed(raw.where(pending_files_filter([last_file]))).select("row_hash")
         store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     ids = spark.createDataFrame([(e,) for e, _ in events], "event_id bigint")
     store.append_process_entries(process_entries(ids, consumer, run.job_run_id, run.now))
