@@ -36,6 +36,7 @@ def test_filters_reach_the_scan(spark, tables_dir):
 def test_pending_files_prune_partitions(spark, tables_dir):
     files = ["s3://b/meet_results/year=2024/month=06/day=28/x.csv"]
     df = raw_table(spark, tables_dir).where(pending_files_filter(files))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = executed(df)
     assert "EqualTo(day,28)" in plan
     assert "In(source_file" in plan or "EqualTo(source_file" in plan
