@@ -20,14 +20,13 @@ def candidate_rows(rows: DataFrame, event_col: str | None = None) -> DataFrame:
     """One row per hash of ``rows`` (42 raw columns), with the lowest
     ``event_col`` holding it when given.
 
-    One ``max`` over the row as a struct keeps a whole row per hash (copies
-    differ at most in NULL versus ''); it aggregates map-side before the
-    shuffle on ``row_hash``."""
-    aggs = [F.max(F.struct(*S.RAW_COLUMNS)).alias("_row")]
+    Copies of a hash differ at most in NULL versus ''; ``max`` per column
+    settles that deterministically (it prefers ''). The aggregation combines
+    map-side before the shuffle on ``row_hash``."""
+    aggs = [F.max(c).alias(c) for c in S.RAW_COLUMNS]
     if event_col:
         aggs.append(F.min(event_col).alias(event_col))
-    out = [F.col("_row")[c].alias(c) for c in S.RAW_COLUMNS] + ([event_col] if event_col else [])
-    return hashed(rows).groupBy("row_hash").agg(*aggs).select("row_hash", *out)
+    return hashed(rows).groupBy("row_hash").agg(*aggs)
 
 
 def unseen(candidates: DataFrame, stored_hashes: DataFrame) -> DataFrame:

@@ -104,14 +104,12 @@ def copies_per_hash(snapshot: DataFrame) -> DataFrame:
 def dedup(snapshot: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per row_hash with the source values.
 
-    Copies of a hash differ at most in NULL versus ''. One ``max`` over the
-    row as a struct keeps a whole, real row per hash with a single
-    comparison per input row (cheaper than one aggregate per column), and
-    it aggregates partially before the shuffle."""
+    Copies of a hash differ at most in NULL versus ''; ``max`` per column
+    settles that deterministically (it prefers '' to NULL), and it
+    aggregates partially before the shuffle."""
     cols = columns or S.RAW_COLUMNS
     return (hashed(snapshot, cols).groupBy("row_hash")
-            .agg(F.max(F.struct(*cols)).alias("_row"))
-            .select("row_hash", *[F.col("_row")[c].alias(c) for c in cols]))
+            .agg(*[F.max(c).alias(c) for c in cols]))
 
 
 def empty_to_null(snapshot: DataFrame, headers: list[str] | None = None) -> DataFrame:
@@ -275,8 +273,7 @@ def changes_by_federation(raw: DataFrame) -> DataFrame:
 def live_rows(raw: DataFrame, suffix: str, columns: list[str]) -> DataFrame:
     """Distinct hashes of the chosen snapshot with a few content columns."""
     return (hashed(snapshot_rows(raw, suffix)).groupBy("row_hash")
-            .agg(F.max(F.struct(*columns)).alias("_row"))
-            .select("row_hash", *[F.col("_row")[c].alias(c) for c in columns]))
+            .agg(*[F.max(c).alias(c) for c in columns]))
 
 
 def live_rows_by_federation(raw: DataFrame, suffix: str) -> DataFrame:

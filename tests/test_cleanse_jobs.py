@@ -9,10 +9,10 @@ from tests.compare import assert_same
 
 CASES = [
     ("cleanse_snapshot", J.cleanse_snapshot, J.CLEANSE_SNAPSHOT_SQL, False),
-    ("cleanse_pending_events", J.cleanse_pending_events, J.CLEANSE_PENDING_EVENTS_SQL, True),
+    ("cleanse_pending_events", J.cleanse_pending_events, J.CLEANSE_PENDING_EVENTS_SQL, False),
     ("run_summary", J.run_summary, J.RUN_SUMMARY_SQL, False),
     ("cleanse_resume", J.cleanse_resume, J.CLEANSE_RESUME_SQL, False),
-    ("result_age_model", J.result_age_model, J.RESULT_AGE_MODEL_SQL, True),
+    ("result_age_model", J.result_age_model, J.RESULT_AGE_MODEL_SQL, False),
     ("process_log_entries", J.process_log_entries, J.PROCESS_LOG_ENTRIES_SQL, False),
 ]
 

@@ -10,10 +10,10 @@ from tests.compare import assert_same
 
 CASES = [
     ("row_hashes", J.row_hashes, J.ROW_HASHES_SQL, False),
-    ("snapshot_dedup", J.snapshot_dedup, J.SNAPSHOT_DEDUP_SQL, True),
+    ("snapshot_dedup", J.snapshot_dedup, J.SNAPSHOT_DEDUP_SQL, False),
     ("new_rows", J.new_rows, J.NEW_ROWS_SQL, False),
     ("soft_delete_flags", J.soft_delete_flags, J.SOFT_DELETE_FLAGS_SQL, False),
-    ("deleted_rows", J.deleted_rows, J.DELETED_ROWS_SQL, True),
+    ("deleted_rows", J.deleted_rows, J.DELETED_ROWS_SQL, False),
     ("duplicate_rows_report", J.duplicate_rows_report, J.DUPLICATE_ROWS_SQL, False),
     ("raw_partitions", J.raw_partitions, J.RAW_PARTITIONS_SQL, False),
     ("raw_table_scan", J.raw_table_scan, J.RAW_TABLE_SCAN_SQL, False),
