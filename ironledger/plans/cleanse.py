@@ -144,6 +144,24 @@ def run_cleanse(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run
     return cleanse_events(store, raw, events, run, consumer, after_append)
 
 
+def run_reported(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
+                 consumer: str, **options) -> RunSummary:
+    """``run_cleanse`` that always yields a summary: on an error the summary
+    has status FAILURE and the error text, and the error is raised again
+    once the summary is logged."""
+    import logging
+
+    log = logging.getLogger("ironledger.cleanse")
+    try:
+        summary = run_cleanse(store, ingest_log, raw, run, consumer, **options)
+    except Exception as exc:
+        summary = RunSummary(STATUS_FAILURE, 0, 0, 0, error=f"{type(exc).__name__}: {exc}")
+        log.error("cleanse run %s for %s: %s", run.job_run_id, consumer, summary)
+        raise
+    log.info("cleanse run %s for %s: %s", run.job_run_id, consumer, summary)
+    return summary
+
+
 def run_until_caught_up(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
                         consumer: str, max_events: int | None = None) -> RunSummary:
     """Repeats runs of at most ``max_events`` until nothing is pending."""
