@@ -73,7 +73,7 @@ def test_hash_laws(spark):
 
 
 def test_case_space_and_unicode_form_change_the_hash(spark):
-    values = [("Raw",), ("raw",), (" Raw",), ("José",), ("José",)]
+    values = [("Raw",), ("raw",), (" Raw",), ("Jos\u00e9",), ("Jose\u0301",)]
     df = spark.createDataFrame(values, "x string")
     assert df.select(row_hash(["x"]).alias("h")).distinct().count() == len(values)
 
