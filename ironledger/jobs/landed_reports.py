@@ -54,3 +54,12 @@ def validation_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files accepted and rejected; valid and invalid records."""
     return V.validation_summary(landed_lines(spark, tables_dir))
+
+
+def validation_errors_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of accepted files summed per field and rule, with how many
+    files they occur in: where the feed breaks the contract most."""
+    return (V.error_report(landed_lines(spark, tables_dir))
+            .groupBy("field", "rule")
+            .agg(F.count(F.lit(1)).alias("errors"),
+                 F.count_distinct("file_path").alias("files")))

@@ -272,3 +272,14 @@ def invalid_rate_by_federation(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(~R.is_valid(R.raw_field)).alias("invalid_rows"))
             .withColumn("invalid_share", F.col("invalid_rows") / F.col("rows")))
+
+
+def federation_snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows per snapshot and federation, to watch growth and skew."""
+    return O.federation_sizes(raw_table(spark, tables_dir))
+
+
+FEDERATION_SNAPSHOT_SIZES_SQL = (
+    f"SELECT source_file, federation, count(*) AS distinct_rows FROM ("
+    f"SELECT source_file, {HASH_SQL} AS h, max(nullif(federation, '')) AS federation "
+    f"FROM meet_results_raw GROUP BY 1, 2) GROUP BY 1, 2")

@@ -295,3 +295,12 @@ def live_median_total_by_federation(raw: DataFrame, suffix: str) -> DataFrame:
             .groupBy(federation_key().alias("federation"))
             .agg(F.count(valid_total).alias("n"),
                  F.median(valid_total).alias("median_total_kg")))
+
+
+def federation_sizes(raw: DataFrame) -> DataFrame:
+    """Distinct contents per snapshot and federation ('' and NULL as NULL):
+    how the dataset, and the share of its largest federations, grows."""
+    per_hash = (hashed(raw).groupBy("source_file", "row_hash")
+                .agg(F.max(federation_key()).alias("federation")))
+    return (per_hash.groupBy("source_file", "federation")
+            .agg(F.count(F.lit(1)).alias("distinct_rows")))

@@ -64,6 +64,12 @@ def test_validation(spark, case):
     assert got_records == sorted(want_records)
     got_errors = sorted((tuple(r) for r in J.validation_error_report(spark, tables_dir).collect()), key=_key)
     assert got_errors == sorted(want_errors, key=_key)
+    by_rule = {}
+    for p, _, field, rule, _ in want_errors:
+        n, files = by_rule.get((field, rule), (0, set()))
+        by_rule[(field, rule)] = (n + 1, files | {p})
+    got_by_rule = {(r[0], r[1]): (r[2], r[3]) for r in J.validation_errors_by_rule(spark, tables_dir).collect()}
+    assert got_by_rule == {k: (n, len(files)) for k, (n, files) in by_rule.items()}
     summary = J.validation_summary(spark, tables_dir).first()
     accepted = sum(1 for recs in per_file.values() if recs[0][2] == S.SOURCE_HEADER)
     assert summary["files_accepted"] == accepted

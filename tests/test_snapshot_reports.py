@@ -25,6 +25,7 @@ CASES = [
     ("live_rows_by_federation", J.live_rows_by_federation, J.LIVE_ROWS_BY_FEDERATION_SQL, False),
     ("live_median_total_by_federation", J.live_median_total_by_federation, J.LIVE_MEDIAN_SQL, False),
     ("rebuild_cleansed_from_raw", J.rebuild_cleansed_from_raw, J.REBUILD_CLEANSED_SQL, False),
+    ("federation_snapshot_sizes", J.federation_snapshot_sizes, J.FEDERATION_SNAPSHOT_SIZES_SQL, False),
     ("enum_violations", V.enum_violations, V.ENUM_VIOLATIONS_SQL, False),
     ("float_violations", V.float_violations, V.FLOAT_VIOLATIONS_SQL, False),
     ("non_negative_violations", V.non_negative_violations, V.NON_NEGATIVE_VIOLATIONS_SQL, False),
