@@ -37,8 +37,13 @@ def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: header verdict and counts of records, valid and invalid."""
-    return V.file_verdicts(landed_lines(spark, tables_dir))
+    """Validates every landed file, writing the per-file verdicts and the
+    error report with record numbers; returns the verdicts: header verdict
+    and counts of records, valid and invalid."""
+    from ironledger.plans.validation import run_validation
+    from ironledger.session import new_work_dir
+
+    return run_validation(spark, landed_lines(spark, tables_dir), new_work_dir(spark, "validation"))
 
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -225,9 +225,22 @@ SELECT federation, count(total) AS n, median(total) AS median_total_kg FROM v GR
 
 
 def rebuild_cleansed_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleansed row set rebuilt from all landed snapshots in landing order:
-    first snapshot holding each content, deleted when the newest lacks it."""
-    return O.first_appearance(raw_table(spark, tables_dir))
+    """Rebuilds a cleansed store from all landed snapshots in landing order
+    (rows and deletion flags overwritten) and returns each content with the
+    first snapshot holding it and its flag as stored."""
+    from datetime import datetime
+
+    from ironledger.plans.cleanse import rebuild_from_raw
+    from ironledger.plans.store import CleansedStore, Run
+    from ironledger.session import new_work_dir
+
+    raw = raw_table(spark, tables_dir)
+    store = CleansedStore(spark, new_work_dir(spark, "rebuild"))
+    rebuild_from_raw(store, raw, Run("results_rebuild", "results_rebuild", "rebuild",
+                                     datetime(2024, 7, 1, 18, 30)))
+    firsts = O.first_appearance(raw).select("row_hash", "first_source_file")
+    return (store.row_events().join(firsts, "row_hash")
+            .select("row_hash", "first_source_file", "is_deleted"))
 
 
 REBUILD_CLEANSED_SQL = f"""

@@ -58,11 +58,12 @@ def validate_records(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_number", "valid", "error_count"))
 
 
-def error_report(lines: DataFrame) -> DataFrame:
+def error_report(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per failing field of accepted files: file_path, line_number,
     field, rule, value as read; a record of the wrong width gives one
-    ``field_count`` row whose value is its field count."""
-    recs = accepted_records(parsed_records(lines))
+    ``field_count`` row whose value is its field count. ``parsed`` reuses
+    records already parsed from ``lines``."""
+    recs = accepted_records(parsed if parsed is not None else parsed_records(lines))
     wrong_width = F.col("field_count") != FIELD_COUNT
     width_error = F.array(F.struct(
         F.lit(None).cast("string").alias("field"), F.lit(R.RULE_FIELD_COUNT).alias("rule"),
@@ -72,7 +73,7 @@ def error_report(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_number", "e.field", "e.rule", "e.value"))
 
 
-def file_verdicts(lines: DataFrame) -> DataFrame:
+def file_verdicts(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """file_path, header_ok, records, valid_records, invalid_records; the
     counts are NULL for rejected files.
 
@@ -83,7 +84,8 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     expected = F.array(*[F.lit(h) for h in S.SOURCE_HEADER])
     is_header = F.col("record_number") == 1
     body = F.col("record_number") >= 2
-    per_file = (checked(parsed_records(lines)).groupBy("file_path")
+    source = parsed if parsed is not None else parsed_records(lines)
+    per_file = (checked(source).groupBy("file_path")
                 .agg(F.max(F.when(is_header, F.col("fields") == expected)).alias("header_ok"),
                      F.count_if(body).alias("records"),
                      F.count_if(body & F.col("valid")).alias("valid_records"),

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ironledger.operators import cleanse as C
 from ironledger.operators.events import NO_EVENT, event_files, process_entries
 from ironledger.operators.snapshots import hashed
-from ironledger.plans.store import CleansedStore, Run
+from ironledger.plans.store import ROW_COLUMNS, CleansedStore, Run
 from ironledger.session import broadcast_if_small
 
 STATUS_SUCCESS = "SUCCESS"
@@ -187,3 +187,25 @@ def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int
     keep = hashed(snapshot).select("row_hash")
     store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     return int(counter.get.get("rows", 0))
+
+
+def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> None:
+    """Rebuilds the store's rows and deletion flags from every landed
+    snapshot, without the logs: one row per content, flagged deleted when
+    the latest-landed snapshot lacks it. Both tables are overwritten; the
+    process log is left as it is.
+
+    One aggregation per hash carries the row values and the last snapshot
+    holding it; neither write reads the table it replaces."""
+    from ironledger import schema as S
+    from ironledger.operators.snapshots import numbered, snapshot_catalog
+
+    catalog = snapshot_catalog(raw).select("source_file", "seq", "n_snapshots")
+    per_hash = (numbered(raw, catalog).groupBy("row_hash")
+                .agg(*[F.max(c).alias(c) for c in S.RAW_COLUMNS],
+                     F.max("seq").alias("last_seq"), F.max("n_snapshots").alias("n_snapshots"))
+                .withColumn("first_event_id", F.lit(None).cast("bigint")))
+    audited = C.with_audit(C.to_cleansed_names(per_hash), run.job_name, run.job_id,
+                           run.job_run_id, run.now)
+    audited.select(*ROW_COLUMNS).write.insertInto(store.rows_table, overwrite=True)
+    store.replace_deleted(per_hash.where(F.col("last_seq") != F.col("n_snapshots")).select("row_hash"))

@@ -22,6 +22,7 @@ after a failure lands the same bytes at the same place again.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 from datetime import datetime
@@ -35,6 +36,8 @@ from ironledger.functions.timefmt import format_ts, landing_prefix
 from ironledger.operators.events import NO_EVENT, ntz
 from ironledger.sources import archives as A
 
+_log = logging.getLogger("ironledger.ingest")
+
 STATUS_SEEN = "seen"
 STATUS_NO_CSV = "no_csv"
 STATUS_INGESTED = "ingested"
@@ -113,6 +116,11 @@ def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, la
                   F.lit("/"), F.substring_index("member", "/", -1))))
      .write.mode("errorifexists").parquet(classified_path))
     classified = spark.read.parquet(classified_path)
+    failed = [r["path"] for r in classified.where(F.col("status") == STATUS_NO_CSV)
+              .select("path").collect()]
+    if failed:
+        _log.error("ingest run %s: %d archive(s) hold no CSV member: %s",
+                   run.run_id, len(failed), ", ".join(failed))
 
     to_land = (archives.select("path", "content")
                .join(classified.where(F.col("status") == STATUS_INGESTED)
