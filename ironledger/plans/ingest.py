@@ -93,10 +93,11 @@ def classify(archives: DataFrame, ingest_log: DataFrame, producer: str) -> DataF
               .when(F.col("path") != F.col("first_path"), STATUS_SEEN)
               .otherwise(STATUS_INGESTED))
     meta = meta.withColumn("status", status)
-    # Event numbering orders the ingested archives' paths (metadata only).
-    rank = F.row_number().over(Window.partitionBy("status").orderBy("path"))
-    return meta.select("path", "md5", "member", "status",
-                       F.when(F.col("status") == STATUS_INGESTED, rank).alias("rank"))
+    # Event numbers order only the newly ingested archives by path: one row
+    # per new fingerprint of this run, never the (possibly many) copies.
+    ranks = (meta.where(F.col("status") == STATUS_INGESTED).select("path")
+             .withColumn("rank", F.row_number().over(Window.orderBy("path"))))
+    return meta.join(ranks, "path", "left").select("path", "md5", "member", "status", "rank")
 
 
 def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, landing_root: str,
