@@ -31,7 +31,12 @@ from ironledger.sources.raw import landing_date
 
 
 def hashed(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Adds ``row_hash`` over the 42 source columns (never partitions or file)."""
+    """Adds ``row_hash`` over the 42 source columns (never partitions or file).
+
+    A table that already carries ``row_hash`` (see ``plans.hash_index``) is
+    returned as it is, so reports over a hashed copy skip the SHA-256 work."""
+    if columns is None and "row_hash" in raw.columns:
+        return raw
     return raw.withColumn("row_hash", row_hash(columns or S.RAW_COLUMNS))
 
 
