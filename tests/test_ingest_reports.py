@@ -154,6 +154,7 @@ def test_arrival_notifications_odd(spark, odd_duck, odd_tables_dir):
 
 
 def test_first_member_rules(tmp_path):
+    # Invented archives holding placeholder members.
     def archive(names):
         buf = io.BytesIO()
         with zipfile.ZipFile(buf, "w") as zf:

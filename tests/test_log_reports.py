@@ -44,6 +44,7 @@ def test_latest_event_id_of_empty_log(spark, tables_dir):
 def test_payload_location_cases(spark):
     from ironledger.functions.payload import payload_location_or_invalid
 
+    # Invented payloads, one per kind of value at the location key.
     rows = [(1, '{"s3_location": "s3://b/k 1.csv"}'), (2, '{"s3_location": {"bucket": "b"}}'),
             (3, '{"s3_location": null}'), (4, '{"s3_location": 5}'), (5, "{not json"),
             (6, '{"S3_location": "x"}'), (7, '{"s3_location": ["a"]}')]
