@@ -52,7 +52,8 @@ def stream_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_table(spark, tables_dir)
     for _ in range(RESTARTS):
         log = _table_stream(spark, tables_dir, "ingest_log", SC.EVENTS_PER_RUN)
-        SC.start_cleanse_stream(log, store, raw, CLEANSE_RUN, STREAM_CONSUMER, ckpt).awaitTermination()
+        SC.start_cleanse_stream(log, lambda: read_table(spark, tables_dir, "ingest_log"), store, raw,
+                                CLEANSE_RUN, STREAM_CONSUMER, ckpt).awaitTermination()
     return store.row_events()
 
 

@@ -51,3 +51,61 @@ def test_stream_validation_equals_batch(spark, tables):
     got = stream_jobs.stream_validate_landed_files(spark, tables)
     want = landed_reports.validate_landed_files(spark, tables).drop("valid_records")
     assert rows(got) == rows(want)
+
+
+def test_stream_ingest_one_event_per_new_fingerprint_whatever_the_split(spark, tables_dir, tmp_path):
+    import os
+
+    from ironledger.jobs.ingest_reports import INGEST_AT, PRODUCER
+    from ironledger.plans.ingest import IngestLogTable, IngestRun
+    from ironledger.streaming.ingest import start_ingest_stream
+
+    archives = ingest_reports.source_archives(spark, tables_dir)
+    inbox = str(tmp_path / "inbox")
+    # One file per archive, so every micro-batch brings a single archive.
+    for i, row in enumerate(archives.orderBy("path").collect()):
+        spark.createDataFrame([row], archives.schema).write.parquet(os.path.join(inbox, f"part-{i:03d}"))
+    work = str(tmp_path / "work")
+    log = IngestLogTable(spark, os.path.join(work, "ingest_log"))
+    before = log_reports.ingest_log(spark, tables_dir)
+    log.append(before)
+    base = before.agg(F.max("event_id")).first()[0]
+    run = IngestRun(producer=PRODUCER, now=INGEST_AT, run_id="split")
+    for _ in range(2):
+        stream = spark.readStream.schema(archives.schema).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", True).parquet(inbox)
+        start_ingest_stream(stream, log, os.path.join(work, "landing"), run, os.path.join(work, "runs"),
+                            os.path.join(work, "checkpoint")).awaitTermination()
+    new = log.read().where(F.col("event_id") > base).collect()
+    known = {r[0] for r in before.where(F.col("event_producer") == PRODUCER).select("file_md5_hash").collect()}
+    meta = A.with_member(archives).collect()
+    expected = {r["md5"] for r in meta if r["md5"] not in known and r["member"] is not None}
+    assert sorted(r["file_md5_hash"] for r in new) == sorted(expected)
+    assert len({r["event_id"] for r in new}) == len(new)
+    landed = [os.path.join(d, f) for d, _, fs in os.walk(os.path.join(work, "landing")) for f in fs
+              if not f.startswith(".")]
+    assert len(landed) == len(expected)
+
+
+def test_stream_cleanse_over_one_file_per_event(spark, tables_dir, tmp_path):
+    import os
+
+    from ironledger.jobs.cleanse_jobs import CLEANSE_RUN, new_store
+    from ironledger.streaming.cleanse import start_cleanse_stream
+
+    log = log_reports.ingest_log(spark, tables_dir)
+    folder = str(tmp_path / "log")
+    for i, row in enumerate(log.orderBy(F.desc("event_id")).collect()):
+        # Written newest first: the stream may see events out of order.
+        spark.createDataFrame([row], log.schema).write.parquet(os.path.join(folder, f"part-{i:03d}"))
+    store = new_store(spark, "split-cleanse")
+    stream = (spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 5)
+              .option("recursiveFileLookup", True).parquet(folder))
+    start_cleanse_stream(stream, lambda: spark.read.schema(log.schema).option("recursiveFileLookup", True)
+                         .parquet(folder), store, raw_table(spark, tables_dir), CLEANSE_RUN, "split",
+                         str(tmp_path / "ckpt")).awaitTermination()
+    want = (first_events(log, raw_table(spark, tables_dir))
+            .select("row_hash", F.col("first_event_id").cast("bigint"), (~F.col("is_live")).alias("is_deleted")))
+    assert rows(store.row_events()) == rows(want)
+    ids = [r[0] for r in store.process_log().select("event_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in log.select("event_id").collect())
