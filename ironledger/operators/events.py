@@ -140,7 +140,7 @@ def freshness(df: DataFrame, by: str | None, ts_col: str, now, warn_days: float
 
     age_days = (now - newest) in days as a fraction; 'error' past
     ``error_days``, 'warn' past ``warn_days``, else 'pass'. An age equal to a
-    limit is within it."""
+    limit is within it. A table with no time at all (empty) is an error."""
     grouped = df.groupBy(by) if by else df.groupBy()
     newest = grouped.agg(F.max(F.col(ts_col).cast("timestamp_ntz")).alias("last_loaded_at"))
     micros = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), ntz(now))
@@ -148,6 +148,7 @@ def freshness(df: DataFrame, by: str | None, ts_col: str, now, warn_days: float
     return (newest
             .withColumn("age_days", age)
             .withColumn("status",
-                        F.when(F.col("age_days") > error_days, "error")
+                        F.when(F.col("last_loaded_at").isNull(), "error")
+                        .when(F.col("age_days") > error_days, "error")
                         .when(F.col("age_days") > warn_days, "warn")
                         .otherwise("pass")))
