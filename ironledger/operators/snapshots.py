@@ -82,18 +82,6 @@ def numbered(raw: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     return hashed(raw).join(cat.drop("year", "month", "day"), "source_file")
 
 
-def presence(raw: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Distinct (row_hash, seq) pairs: which snapshot holds which content.
-
-    ``extra`` adds content-derived values (equal for every copy of a hash up
-    to NULL versus ''), kept with ``max``, which prefers a non-NULL value."""
-    rows = numbered(raw)
-    aggs = [F.max(v).alias(k) for k, v in (extra or {}).items()]
-    if not aggs:
-        return rows.select("row_hash", "seq").distinct()
-    return rows.groupBy("row_hash", "seq").agg(*aggs)
-
-
 def federation_key(col: str = "federation") -> Column:
     """Federation as a group key: '' and NULL are one group, shown as NULL."""
     return F.nullif(F.col(col), F.lit(""))
@@ -127,10 +115,6 @@ def empty_to_null(snapshot: DataFrame, headers: list[str] | None = None) -> Data
     ])
 
 
-def distinct_hashes(df: DataFrame) -> DataFrame:
-    return hashed(df).select("row_hash").distinct()
-
-
 # --- one snapshot against the others ------------------------------------
 
 def new_rows(raw: DataFrame, suffix: str) -> DataFrame:

@@ -167,3 +167,18 @@ def test_first_member_rules(tmp_path):
     assert A.first_csv_member_name(archive(["A.CSV"])) is None
     assert A.first_csv_member_name(archive(["README.txt"])) is None
     assert A.first_csv_member_name(b"not a zip") is None
+
+
+def test_inbox_listing_reads_zip_files(spark, tmp_path):
+    # Invented archives written to a scratch inbox.
+    for name, members in [("a.zip", {"d/x.csv": b"h\n1\n"}), ("b.zip", {"notes.md": b"n"})]:
+        with zipfile.ZipFile(tmp_path / name, "w") as zf:
+            for member, data in members.items():
+                zf.writestr(zipfile.ZipInfo(member, date_time=(2024, 1, 1, 0, 0, 0)), data)
+    (tmp_path / "ignored.txt").write_text("not an archive")
+    inbox = A.read_inbox(spark, str(tmp_path))
+    assert set(inbox.columns) >= {"path", "modification_time", "length", "content"}
+    members = {r["path"].rsplit("/", 1)[-1]: r["member"] for r in A.with_member(inbox).collect()}
+    assert members == {"a.zip": "d/x.csv", "b.zip": None}
+    lines = sorted((r["line_index"], r["line"]) for r in A.extract_lines(inbox).collect())
+    assert lines == [(0, "h"), (1, "1")]

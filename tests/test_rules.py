@@ -84,3 +84,10 @@ def test_number_text(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r[0]: r[1] for r in df.select("v", R.is_number_text(F.col("v"))).collect()}
     assert got == cases
+
+
+def test_unambiguous_hash_tells_null_from_empty(spark):
+    from ironledger.functions.hashing import unambiguous_row_hash
+
+    df = spark.createDataFrame([("a", None), ("a", ""), ("a:b", None)], "x string, y string")
+    assert df.select(unambiguous_row_hash(["x", "y"]).alias("h")).distinct().count() == 3
