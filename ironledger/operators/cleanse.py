@@ -16,17 +16,18 @@ from ironledger.operators.events import ntz
 from ironledger.operators.snapshots import hashed
 
 
-def candidate_rows(rows: DataFrame, event_col: str | None = None) -> DataFrame:
-    """One row per hash of ``rows`` (42 raw columns), with the lowest
-    ``event_col`` holding it when given.
+def candidate_rows(rows: DataFrame, event_col: str | None = None,
+                   spec: S.DatasetSpec = S.RESULTS) -> DataFrame:
+    """One row per hash of ``rows`` (the dataset's raw columns), with the
+    lowest ``event_col`` holding it when given.
 
     Copies of a hash differ at most in NULL versus ''; ``max`` per column
     settles that deterministically (it prefers ''). The aggregation combines
     map-side before the shuffle on ``row_hash``."""
-    aggs = [F.max(c).alias(c) for c in S.RAW_COLUMNS]
+    aggs = [F.max(c).alias(c) for c in spec.source_columns]
     if event_col:
         aggs.append(F.min(event_col).alias(event_col))
-    return hashed(rows).groupBy("row_hash").agg(*aggs)
+    return hashed(rows, spec.source_columns).groupBy("row_hash").agg(*aggs)
 
 
 def unseen(candidates: DataFrame, stored_hashes: DataFrame) -> DataFrame:
@@ -35,11 +36,11 @@ def unseen(candidates: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     return candidates.join(stored_hashes.select("row_hash"), "row_hash", "left_anti")
 
 
-def to_cleansed_names(df: DataFrame) -> DataFrame:
-    """Renames the raw (lower-case header) columns to the cleansed names."""
+def to_cleansed_names(df: DataFrame, spec: S.DatasetSpec = S.RESULTS) -> DataFrame:
+    """Renames the raw columns to the cleansed names (an explicit map: no
+    generic rule gives 'weightclass_kg' from 'WeightClassKg')."""
     return df.withColumnsRenamed(
-        {h.lower(): S.CLEANSED_NAMES[h] for h in S.SOURCE_HEADER
-         if h.lower() != S.CLEANSED_NAMES[h]})
+        {raw: clean for raw, clean in spec.cleansed_names.items() if raw != clean})
 
 
 def with_audit(df: DataFrame, job_name: str, job_id: str, job_run_id: str, now,

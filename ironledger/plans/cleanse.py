@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ironledger.operators import cleanse as C
 from ironledger.operators.events import NO_EVENT, event_files, process_entries
 from ironledger.operators.snapshots import hashed
-from ironledger.plans.store import ROW_COLUMNS, CleansedStore, Run
+from ironledger.plans.store import CleansedStore, Run
 from ironledger.session import broadcast_if_small
 
 STATUS_SUCCESS = "SUCCESS"
@@ -110,17 +110,19 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int,
         lookup = spark.createDataFrame(sorted(first_event.items()), "source_file string, event_id bigint")
         batch = (raw.where(pending_files_filter(files))
                  .join(broadcast_if_small(lookup, len(first_event)), "source_file"))
-        candidates = C.candidate_rows(batch, "event_id").withColumnRenamed("event_id", "first_event_id")
+        spec = store.spec
+        candidates = (C.candidate_rows(batch, "event_id", spec)
+                      .withColumnRenamed("event_id", "first_event_id"))
         new = C.unseen(candidates, store.rows())
-        audited = C.with_audit(C.to_cleansed_names(new), run.job_name, run.job_id,
-                               run.job_run_id, run.now)
+        audited = C.with_audit(C.to_cleansed_names(new, spec), run.job_name, run.job_id,
+                               run.job_run_id, run.now, spec.source_system, spec.source_table)
         counter = Observation(f"appended_{uuid.uuid4().hex}")
         store.append_rows(audited.observe(counter, F.count(F.lit(1)).alias("rows")))
         rows_added = int(counter.get.get("rows", 0))
         if after_append is not None:
             after_append()
         last_file = with_file[-1][1]
-        keep = hashed(raw.where(pending_files_filter([last_file]))).select("row_hash")
+        keep = hashed(raw.where(pending_files_filter([last_file])), spec.source_columns).select("row_hash")
         store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     ids = spark.createDataFrame([(e,) for e, _ in events], "event_id bigint")
     store.append_process_entries(process_entries(ids, consumer, run.job_run_id, run.now))
@@ -178,13 +180,15 @@ def run_until_caught_up(store: CleansedStore, ingest_log: DataFrame, raw: DataFr
 def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int:
     """Loads one snapshot (42 raw columns): appends unseen contents, flags
     stored ones it lacks and revives returning ones. Returns rows appended."""
-    candidates = C.candidate_rows(snapshot).withColumn("first_event_id", F.lit(None).cast("bigint"))
+    spec = store.spec
+    candidates = (C.candidate_rows(snapshot, spec=spec)
+                  .withColumn("first_event_id", F.lit(None).cast("bigint")))
     new = C.unseen(candidates, store.rows())
-    audited = C.with_audit(C.to_cleansed_names(new), run.job_name, run.job_id,
-                           run.job_run_id, run.now)
+    audited = C.with_audit(C.to_cleansed_names(new, spec), run.job_name, run.job_id,
+                           run.job_run_id, run.now, spec.source_system, spec.source_table)
     counter = Observation(f"snapshot_{uuid.uuid4().hex}")
     store.append_rows(audited.observe(counter, F.count(F.lit(1)).alias("rows")))
-    keep = hashed(snapshot).select("row_hash")
+    keep = hashed(snapshot, spec.source_columns).select("row_hash")
     store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     return int(counter.get.get("rows", 0))
 
@@ -197,15 +201,15 @@ def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> None:
 
     One aggregation per hash carries the row values and the last snapshot
     holding it; neither write reads the table it replaces."""
-    from ironledger import schema as S
     from ironledger.operators.snapshots import numbered, snapshot_catalog
 
+    spec = store.spec
     catalog = snapshot_catalog(raw).select("source_file", "seq", "n_snapshots")
     per_hash = (numbered(raw, catalog).groupBy("row_hash")
-                .agg(*[F.max(c).alias(c) for c in S.RAW_COLUMNS],
+                .agg(*[F.max(c).alias(c) for c in spec.source_columns],
                      F.max("seq").alias("last_seq"), F.max("n_snapshots").alias("n_snapshots"))
                 .withColumn("first_event_id", F.lit(None).cast("bigint")))
-    audited = C.with_audit(C.to_cleansed_names(per_hash), run.job_name, run.job_id,
-                           run.job_run_id, run.now)
-    audited.select(*ROW_COLUMNS).write.insertInto(store.rows_table, overwrite=True)
+    audited = C.with_audit(C.to_cleansed_names(per_hash, spec), run.job_name, run.job_id,
+                           run.job_run_id, run.now, spec.source_system, spec.source_table)
+    audited.select(*store.row_columns).write.insertInto(store.rows_table, overwrite=True)
     store.replace_deleted(per_hash.where(F.col("last_seq") != F.col("n_snapshots")).select("row_hash"))

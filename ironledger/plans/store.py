@@ -35,10 +35,16 @@ from ironledger import schema as S
 DEFAULT_BUCKETS = 16
 
 AUDIT_STORED = [c for c in S.AUDIT_COLUMNS if c != "is_deleted"]
-# Stored row layout: the cleansed columns, row_hash, the audit columns, and
-# the id of the ingest event that first loaded the row (NULL for loads not
-# driven by the ingest log), kept for time travel and load reports.
-ROW_COLUMNS = S.CLEANSED_COLUMNS + ["row_hash"] + AUDIT_STORED + ["first_event_id"]
+
+
+def row_columns(spec: S.DatasetSpec = S.RESULTS) -> list[str]:
+    """Stored row layout: the cleansed columns, row_hash, the audit columns,
+    and the id of the ingest event that first loaded the row (NULL for loads
+    not driven by the ingest log), kept for time travel and load reports."""
+    return spec.cleansed_columns + ["row_hash"] + AUDIT_STORED + ["first_event_id"]
+
+
+ROW_COLUMNS = row_columns()
 PROCESS_LOG_COLUMNS = ["process_id", "event_consumer", "event_id", "current_event_hwm",
                        "process_ts", "process_detail"]
 
@@ -52,8 +58,8 @@ class Run:
     now: datetime
 
 
-def _row_ddl() -> str:
-    cols = [f"`{c}` STRING" for c in S.CLEANSED_COLUMNS + ["row_hash"]]
+def _row_ddl(spec: S.DatasetSpec) -> str:
+    cols = [f"`{c}` STRING" for c in spec.cleansed_columns + ["row_hash"]]
     cols += ["source_system STRING", "source_table STRING", "inserted_at TIMESTAMP_NTZ",
              "job_name STRING", "job_id STRING", "job_run_id STRING", "first_event_id BIGINT"]
     return ", ".join(cols)
@@ -63,10 +69,12 @@ class CleansedStore:
     """Tables of one cleansed dataset rooted at ``root`` (a shared folder)."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
-                 database: str = "default"):
+                 database: str = "default", spec: S.DatasetSpec = S.RESULTS):
         self.spark = spark
         self.root = root
         self.buckets = buckets
+        self.spec = spec
+        self.row_columns = row_columns(spec)
         tag = hashlib.sha1(root.encode()).hexdigest()[:12]
         self.rows_table = f"{database}.cleansed_rows_{tag}"
         self.deleted_table = f"{database}.cleansed_deleted_{tag}"
@@ -77,7 +85,7 @@ class CleansedStore:
 
     def create_tables(self) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.rows_table} ({_row_ddl()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.rows_table} ({_row_ddl(self.spec)}) USING parquet "
             f"CLUSTERED BY (row_hash) SORTED BY (row_hash) INTO {self.buckets} BUCKETS "
             f"LOCATION '{self.rows_path}'")
         self.spark.sql(
@@ -97,7 +105,7 @@ class CleansedStore:
         """The 50-column cleansed view: stored rows with their deletion flag."""
         flags = self.deleted().withColumn("_deleted", F.lit(True))
         return (self.rows().join(flags, "row_hash", "left")
-                .select(*S.CLEANSED_COLUMNS, "row_hash", *AUDIT_STORED,
+                .select(*self.spec.cleansed_columns, "row_hash", *AUDIT_STORED,
                         F.coalesce("_deleted", F.lit(False)).alias("is_deleted")))
 
     def row_events(self) -> DataFrame:
@@ -123,7 +131,7 @@ class CleansedStore:
     # --- writes -----------------------------------------------------------
 
     def append_rows(self, rows: DataFrame) -> None:
-        rows.select(*ROW_COLUMNS).write.insertInto(self.rows_table)
+        rows.select(*self.row_columns).write.insertInto(self.rows_table)
 
     def replace_deleted(self, deleted_hashes: DataFrame) -> None:
         deleted_hashes.select("row_hash").write.insertInto(self.deleted_table, overwrite=True)

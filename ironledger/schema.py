@@ -129,3 +129,29 @@ RAW_TABLE = "raw.meet_results_raw"
 INGEST_PRODUCER = "results_ingest"
 NEW_FILE_EVENT = "new_file"
 LANDING_DATASET = "meet_results"
+
+
+class DatasetSpec:
+    """The shape of one snapshot dataset: raw column names in file order (the
+    order row_hash is computed in) and the cleansed name of each, plus the
+    audit constants written with cleansed rows."""
+
+    def __init__(self, source_columns: list[str], cleansed_names: dict[str, str],
+                 source_system: str, source_table: str):
+        self.source_columns = list(source_columns)
+        self.cleansed_names = dict(cleansed_names)
+        self.source_system = source_system
+        self.source_table = source_table
+
+    @property
+    def cleansed_columns(self) -> list[str]:
+        return [self.cleansed_names[c] for c in self.source_columns]
+
+
+# The powerlifting results feed: 42 lower-cased header columns.
+RESULTS = DatasetSpec(
+    RAW_COLUMNS,
+    {h.lower(): CLEANSED_NAMES[h] for h in SOURCE_HEADER},
+    SOURCE_SYSTEM,
+    RAW_TABLE,
+)

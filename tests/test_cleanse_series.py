@@ -78,3 +78,39 @@ def test_live_rows_equal_last_snapshot(spark, series):
     assert live == {str(k) for k in series[-1]}
     hashes = [r[0] for r in c.select("row_hash").collect()]
     assert len(hashes) == len(set(hashes)) == len(seen)
+
+
+def test_same_store_serves_another_snapshot_layout(spark, tables_dir):
+    from ironledger.plans.store import CleansedStore
+    from ironledger.schema import DatasetSpec
+    from ironledger.session import new_work_dir
+
+    spec = DatasetSpec(["orderkey", "custkey", "status", "totalprice", "orderdate", "priority"],
+                       {"orderkey": "order_key", "custkey": "cust_key", "status": "status",
+                        "totalprice": "total_price", "orderdate": "order_date", "priority": "priority"},
+                       "orders_feed", "raw.orders")
+    orders = read_table(spark, tables_dir, "orders")
+    k = F.col("o_orderkey")
+
+    def snapshot(keep, corrected):
+        status = F.when(corrected(k), F.lit("X")).otherwise(F.col("o_orderstatus")) if corrected else \
+            F.col("o_orderstatus")
+        return orders.where(keep(k)).select(
+            k.cast("string").alias("orderkey"), F.col("o_custkey").cast("string").alias("custkey"),
+            status.alias("status"),
+            F.col("o_totalprice").cast("decimal(12,2)").cast("string").alias("totalprice"),
+            F.col("o_orderdate").cast("date").cast("string").alias("orderdate"),
+            F.when(k % 7 == 0, F.lit(None)).otherwise(F.col("o_orderpriority")).alias("priority"))
+
+    s0 = snapshot(lambda k: k % 10 != 0, None).unionByName(snapshot(lambda k: k % 50 == 4, None))
+    s1 = snapshot(lambda k: k % 10 != 1, lambda k: k % 10 == 2)
+    store = CleansedStore(spark, new_work_dir(spark, "orders-layout"), spec=spec)
+    cleanse_snapshot(store, s0, Run("t", "t", "s0", datetime(2024, 1, 1)))
+    cleanse_snapshot(store, s1, Run("t", "t", "s1", datetime(2024, 1, 2)))
+    c = store.cleansed()
+    assert c.columns[:6] == spec.cleansed_columns
+    n = orders.count()
+    assert c.count() == n * 11 // 10 and c.where("is_deleted").count() == n * 2 // 10
+    if n == 15000:
+        smallest = c.agg(F.min("row_hash")).first()[0]
+        assert smallest == "000029870b333adfa41a0cc11988330066730bd1855db40376ac2205bbbf7cf2"
