@@ -234,13 +234,10 @@ def rebuild_cleansed_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame
     from ironledger.plans.store import CleansedStore, Run
     from ironledger.session import new_work_dir
 
-    raw = raw_table(spark, tables_dir)
     store = CleansedStore(spark, new_work_dir(spark, "rebuild"))
-    rebuild_from_raw(store, raw, Run("results_rebuild", "results_rebuild", "rebuild",
-                                     datetime(2024, 7, 1, 18, 30)))
-    firsts = O.first_appearance(raw).select("row_hash", "first_source_file")
-    return (store.row_events().join(firsts, "row_hash")
-            .select("row_hash", "first_source_file", "is_deleted"))
+    return rebuild_from_raw(store, raw_table(spark, tables_dir),
+                            Run("results_rebuild", "results_rebuild", "rebuild",
+                                datetime(2024, 7, 1, 18, 30)))
 
 
 REBUILD_CLEANSED_SQL = f"""

@@ -193,23 +193,33 @@ def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int
     return int(counter.get.get("rows", 0))
 
 
-def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> None:
+def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> DataFrame:
     """Rebuilds the store's rows and deletion flags from every landed
     snapshot, without the logs: one row per content, flagged deleted when
     the latest-landed snapshot lacks it. Both tables are overwritten; the
     process log is left as it is.
 
-    One aggregation per hash carries the row values and the last snapshot
-    holding it; neither write reads the table it replaces."""
+    One aggregation per hash carries the row values, the first snapshot
+    holding it and the last; it is written once to a staging folder of the
+    run, and both tables and the returned report (row_hash,
+    first_source_file, is_deleted) read that, so nothing is computed twice
+    and neither write reads the table it replaces."""
+    import os
+
     from ironledger.operators.snapshots import numbered, snapshot_catalog
 
     spec = store.spec
     catalog = snapshot_catalog(raw).select("source_file", "seq", "n_snapshots")
-    per_hash = (numbered(raw, catalog).groupBy("row_hash")
-                .agg(*[F.max(c).alias(c) for c in spec.source_columns],
-                     F.max("seq").alias("last_seq"), F.max("n_snapshots").alias("n_snapshots"))
-                .withColumn("first_event_id", F.lit(None).cast("bigint")))
-    audited = C.with_audit(C.to_cleansed_names(per_hash, spec), run.job_name, run.job_id,
-                           run.job_run_id, run.now, spec.source_system, spec.source_table)
+    staging = os.path.join(store.root, "rebuild", run.job_run_id)
+    (numbered(raw, catalog).groupBy("row_hash")
+     .agg(*[F.max(c).alias(c) for c in spec.source_columns],
+          F.min(F.struct("seq", "source_file"))["source_file"].alias("first_source_file"),
+          (F.max("seq") != F.max("n_snapshots")).alias("is_deleted"))
+     .write.parquet(staging))
+    per_hash = store.spark.read.parquet(staging)
+    audited = C.with_audit(
+        C.to_cleansed_names(per_hash.withColumn("first_event_id", F.lit(None).cast("bigint")), spec),
+        run.job_name, run.job_id, run.job_run_id, run.now, spec.source_system, spec.source_table)
     audited.select(*store.row_columns).write.insertInto(store.rows_table, overwrite=True)
-    store.replace_deleted(per_hash.where(F.col("last_seq") != F.col("n_snapshots")).select("row_hash"))
+    store.replace_deleted(per_hash.where("is_deleted").select("row_hash"))
+    return per_hash.select("row_hash", "first_source_file", "is_deleted")

@@ -43,3 +43,16 @@ def test_report_matches_sql(spark, duck, tables_dir, name, report, sql, empty_is
 def test_report_matches_sql_on_odd_rows(spark, odd_duck, odd_tables_dir, name, report, sql,
                                         empty_is_null):
     assert_same(report(spark, odd_tables_dir), odd_duck, sql, empty_is_null=empty_is_null)
+
+
+def test_rebuilt_store_holds_what_the_report_says(spark, tables_dir):
+    from datetime import datetime
+
+    from ironledger.plans.cleanse import rebuild_from_raw
+    from ironledger.plans.store import CleansedStore, Run
+    from ironledger.session import new_work_dir
+
+    store = CleansedStore(spark, new_work_dir(spark, "rebuild-check"))
+    report = rebuild_from_raw(store, J.raw_table(spark, tables_dir), Run("r", "r", "r1", datetime(2024, 1, 1)))
+    got = {(r[0], r[1]) for r in store.row_events().select("row_hash", "is_deleted").collect()}
+    assert got == {(r[0], r[2]) for r in report.collect()}
