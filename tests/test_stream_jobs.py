@@ -109,3 +109,21 @@ def test_stream_cleanse_over_one_file_per_event(spark, tables_dir, tmp_path):
     assert rows(store.row_events()) == rows(want)
     ids = [r[0] for r in store.process_log().select("event_id").collect()]
     assert sorted(ids) == sorted(r[0] for r in log.select("event_id").collect())
+
+
+def test_stream_validation_with_files_split_across_batches(spark, tables_dir, tmp_path):
+    import os
+
+    from ironledger.streaming.landed_files import current_verdicts, start_validation_stream
+
+    lines = landed_reports.landed_lines(spark, tables_dir)
+    folder = str(tmp_path / "lines")
+    # Four slices by line position, so every file's lines arrive in several batches.
+    for i in range(4):
+        lines.where((F.col("line_index") % 4) == i).write.parquet(os.path.join(folder, f"slice-{i}"))
+    work = str(tmp_path / "work")
+    stream = (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(folder))
+    start_validation_stream(stream, work, str(tmp_path / "ckpt")).awaitTermination()
+    want = landed_reports.validate_landed_files(spark, tables_dir).drop("valid_records")
+    assert rows(current_verdicts(spark, work)) == rows(want)
