@@ -75,9 +75,9 @@ def snapshot_catalog(raw: DataFrame, chosen_suffix: str | None = None) -> DataFr
 
 
 def numbered(raw: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Raw rows hashed, with their snapshot number ``seq`` (and the catalog's
-    other columns) in place of nothing: a join to the one-row-per-file
-    catalog, broadcast by the planner after it measures the catalog."""
+    """Raw rows hashed, with their snapshot number ``seq`` and the catalog's
+    other columns: a join to the one-row-per-file catalog, which the planner
+    broadcasts after measuring it."""
     cat = catalog if catalog is not None else snapshot_catalog(raw)
     return hashed(raw).join(cat.drop("year", "month", "day"), "source_file")
 
