@@ -1,5 +1,5 @@
 """A plain-Python reading of landed lines with the csv module, used as the
-brute-force reference for the distributed record assembly."""
+brute-force reading the distributed record assembly is checked against."""
 
 from __future__ import annotations
 
