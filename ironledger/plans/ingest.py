@@ -65,8 +65,9 @@ class IngestLogTable:
 
     def append(self, events: DataFrame) -> None:
         cols = [c.split()[0] for c in INGEST_LOG_SCHEMA.split(", ")]
+        # A run logs a few events: one file per run.
         (events.select(*cols).withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp_ntz"))
-         .write.mode("append").parquet(self.path))
+         .coalesce(1).write.mode("append").parquet(self.path))
 
 
 @dataclass(frozen=True)

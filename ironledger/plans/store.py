@@ -131,10 +131,16 @@ class CleansedStore:
     # --- writes -----------------------------------------------------------
 
     def append_rows(self, rows: DataFrame) -> None:
-        rows.select(*self.row_columns).write.insertInto(self.rows_table)
+        """Appends rows. Hash-partitioning them by row_hash into the bucket
+        count first (the same hash the buckets use) makes each write task
+        hold one bucket, so a run adds one file per bucket, not one per
+        bucket and task."""
+        (rows.select(*self.row_columns).repartition(self.buckets, "row_hash")
+         .write.insertInto(self.rows_table))
 
     def replace_deleted(self, deleted_hashes: DataFrame) -> None:
-        deleted_hashes.select("row_hash").write.insertInto(self.deleted_table, overwrite=True)
+        (deleted_hashes.select("row_hash").repartition(self.buckets, "row_hash")
+         .write.insertInto(self.deleted_table, overwrite=True))
 
     def seed_process_log(self, rows: DataFrame) -> None:
         """Copies existing process-log rows into the store unchanged (repeats kept)."""
@@ -145,5 +151,6 @@ class CleansedStore:
     def append_process_entries(self, entries: DataFrame) -> None:
         """Appends process-log rows whose process_id is not yet recorded."""
         fresh = entries.join(self.process_log().select("process_id"), "process_id", "left_anti")
-        (fresh.select(*PROCESS_LOG_COLUMNS)
+        # A run records a few rows per consumer: one file per run.
+        (fresh.select(*PROCESS_LOG_COLUMNS).coalesce(1)
          .write.mode("append").partitionBy("event_consumer").parquet(self.process_log_path))

@@ -62,3 +62,12 @@ def test_anti_join_reads_bucketed_target_without_shuffle(spark, tables_dir):
     # Only the candidate side is shuffled; the bucketed rows are read in place.
     assert plan.count("Exchange hashpartitioning") == 2  # partial-aggregate shuffle + join side
     assert "SortMergeJoin" in flags and "Exchange" not in flags
+
+
+def test_a_run_adds_one_file_per_bucket(spark, tables_dir):
+    import os
+
+    store, _ = cleanse_jobs.full_cleanse(spark, tables_dir, "file-count")
+    path = store.rows_path.replace("file:", "")
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert 0 < len(files) <= store.buckets
