@@ -166,7 +166,8 @@ def run_reported(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, ru
 
 def run_until_caught_up(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
                         consumer: str, max_events: int | None = None) -> RunSummary:
-    """Repeats runs of at most ``max_events`` until nothing is pending."""
+    """Repeats runs of at most ``max_events`` until nothing is pending; a run
+    that takes fewer events than its limit has caught up."""
     total = RunSummary(STATUS_NO_NEW_EVENTS, 0, 0, 0)
     while True:
         step = run_cleanse(store, ingest_log, raw, run, consumer, max_events)
@@ -175,6 +176,8 @@ def run_until_caught_up(store: CleansedStore, ingest_log: DataFrame, raw: DataFr
         total = RunSummary(STATUS_SUCCESS, total.events_processed + step.events_processed,
                            total.files_processed + step.files_processed,
                            total.rows_added + step.rows_added)
+        if max_events is None or step.events_processed < max_events:
+            return total
 
 
 def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int:
