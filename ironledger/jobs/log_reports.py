@@ -222,3 +222,20 @@ as_of AS (SELECT file FROM ev JOIN ingest_log USING (event_id)
 SELECT row_hash, first_event_id FROM firsts
 WHERE row_hash IN (SELECT row_hash FROM fh WHERE source_file = (SELECT file FROM as_of))
 """
+
+
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer is behind the ingest log: mark, latest event,
+    pending events and the oldest pending ingest time."""
+    return E.consumer_lag(ingest_log(spark, tables_dir), process_log(spark, tables_dir),
+                          [CLEANSE_CONSUMER])
+
+
+CONSUMER_LAG_SQL = f"""
+WITH marks AS ({CONSUMER_HWM_SQL})
+SELECT m.event_consumer, m.hwm, (SELECT CAST(coalesce(max(event_id), -1) AS BIGINT) FROM ingest_log)
+         AS latest_event_id,
+       count(i.event_id) AS pending_events, min(i.ingest_ts) AS oldest_pending_ingest_ts
+FROM marks m LEFT JOIN ingest_log i ON i.event_id > m.hwm
+GROUP BY m.event_consumer, m.hwm
+"""

@@ -152,3 +152,20 @@ def freshness(df: DataFrame, by: str | None, ts_col: str, now, warn_days: float
                         .when(F.col("age_days") > error_days, "error")
                         .when(F.col("age_days") > warn_days, "warn")
                         .otherwise("pass")))
+
+
+def consumer_lag(ingest_log: DataFrame, process_log: DataFrame,
+                 consumers: list[str] | None = None) -> DataFrame:
+    """Per consumer: its mark, the latest logged event, how many logged
+    events are still pending and the ingest time of the oldest of them."""
+    latest = ingest_log.agg(F.max("event_id").alias("m")).first()["m"]
+    latest = NO_EVENT if latest is None else int(latest)
+    marks = consumer_marks(process_log, consumers)
+    events = ingest_log.select("event_id", "ingest_ts")
+    pending = (marks.join(events, F.col("event_id") > F.col("hwm"), "left")
+               .groupBy("event_consumer", "hwm")
+               .agg(F.count("event_id").alias("pending_events"),
+                    F.min("ingest_ts").alias("oldest_pending_ingest_ts")))
+    return pending.select("event_consumer", "hwm",
+                          F.lit(latest).cast("bigint").alias("latest_event_id"),
+                          "pending_events", "oldest_pending_ingest_ts")

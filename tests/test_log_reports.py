@@ -21,6 +21,7 @@ CASES = [
     ("snapshot_changes", J.snapshot_changes, J.SNAPSHOT_CHANGES_SQL),
     ("row_history", J.row_history, J.ROW_HISTORY_SQL),
     ("live_results_as_of", J.live_results_as_of, J.LIVE_RESULTS_AS_OF_SQL),
+    ("consumer_lag", J.consumer_lag, J.CONSUMER_LAG_SQL),
 ]
 
 
