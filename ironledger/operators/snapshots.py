@@ -45,8 +45,19 @@ def file_filter(suffix: str) -> Column:
 
 
 def snapshot_rows(raw: DataFrame, suffix: str) -> DataFrame:
-    """Rows of the snapshot whose ``source_file`` ends in ``suffix``."""
-    return raw.where(file_filter(suffix))
+    """Rows of the snapshot whose ``source_file`` ends in ``suffix``.
+
+    A file name cannot prune a table partitioned by landing date, so the
+    rows are also semi-joined to the partitions that hold the file, found
+    from a narrow read of the partition and file columns. On a partitioned
+    table Spark turns that join into dynamic partition pruning, and the
+    large scan reads only the snapshot's folders."""
+    chosen = raw.where(file_filter(suffix))
+    if not all(c in raw.columns for c in S.PARTITION_COLUMNS):
+        return chosen
+    folders = chosen.select(*S.PARTITION_COLUMNS).distinct()
+    return (raw.join(folders, S.PARTITION_COLUMNS, "left_semi").where(file_filter(suffix))
+            .select(*raw.columns))
 
 
 def snapshot_catalog(raw: DataFrame, chosen_suffix: str | None = None) -> DataFrame:

@@ -13,6 +13,13 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def right_subtree(plan: str) -> str:
+    """The text of the root operator's last child (its right side for a join)."""
+    lines = plan.splitlines()
+    idx = max(i for i, line in enumerate(lines) if line.startswith("+- "))
+    return "\n".join(lines[idx:])
+
+
 def test_no_python_in_rules_hashing_and_reports(spark, tables_dir):
     for df in [validation_reports.enum_violations(spark, tables_dir),
                snapshot_reports.typed_live_results(spark, tables_dir),
@@ -57,10 +64,9 @@ def test_anti_join_reads_bucketed_target_without_shuffle(spark, tables_dir):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert "SortMergeJoin" in plan
     assert "Bucketed: true" in plan
-    scan_lines = [line for line in plan.splitlines() if "cleansed_rows" in line]
-    assert scan_lines
     # Only the candidate side is shuffled; the bucketed rows are read in place.
-    assert plan.count("Exchange hashpartitioning") == 2  # partial-aggregate shuffle + join side
+    stored_side = right_subtree(plan)
+    assert "cleansed_rows" in stored_side and "Exchange" not in stored_side
     assert "SortMergeJoin" in flags and "Exchange" not in flags
 
 
@@ -71,3 +77,18 @@ def test_a_run_adds_one_file_per_bucket(spark, tables_dir):
     path = store.rows_path.replace("file:", "")
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     assert 0 < len(files) <= store.buckets
+
+
+def test_snapshot_selection_prunes_partitions_dynamically(spark, tables_dir):
+    import os
+
+    from ironledger.operators.snapshots import snapshot_rows
+    from ironledger.plans.hash_index import append_new_snapshots
+    from ironledger.session import new_work_dir
+
+    path = os.path.join(new_work_dir(spark, "dpp"), "raw_hashed")
+    copy = append_new_snapshots(spark, raw_table(spark, tables_dir), path)
+    df = snapshot_rows(copy, LATEST_SNAPSHOT)
+    assert "dynamicpruning" in executed(df.groupBy("row_hash").count()).lower()
+    assert df.columns == copy.columns
+    assert df.count() == copy.where(copy.source_file.endswith(LATEST_SNAPSHOT)).count()
