@@ -20,11 +20,10 @@ rows are keyed by process_id.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironledger.operators import cleanse as C
@@ -116,9 +115,7 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int,
         new = C.unseen(candidates, store.rows())
         audited = C.with_audit(C.to_cleansed_names(new, spec), run.job_name, run.job_id,
                                run.job_run_id, run.now, spec.source_system, spec.source_table)
-        counter = Observation(f"appended_{uuid.uuid4().hex}")
-        store.append_rows(audited.observe(counter, F.count(F.lit(1)).alias("rows")))
-        rows_added = int(counter.get.get("rows", 0))
+        rows_added = store.append_rows(audited)
         if after_append is not None:
             after_append()
         last_file = with_file[-1][1]
@@ -189,11 +186,10 @@ def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int
     new = C.unseen(candidates, store.rows())
     audited = C.with_audit(C.to_cleansed_names(new, spec), run.job_name, run.job_id,
                            run.job_run_id, run.now, spec.source_system, spec.source_table)
-    counter = Observation(f"snapshot_{uuid.uuid4().hex}")
-    store.append_rows(audited.observe(counter, F.count(F.lit(1)).alias("rows")))
+    added = store.append_rows(audited)
     keep = hashed(snapshot, spec.source_columns).select("row_hash")
     store.replace_deleted(C.deleted_hashes(store.rows(), keep))
-    return int(counter.get.get("rows", 0))
+    return added
 
 
 def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> DataFrame:

@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ironledger import schema as S
@@ -130,13 +131,20 @@ class CleansedStore:
 
     # --- writes -----------------------------------------------------------
 
-    def append_rows(self, rows: DataFrame) -> None:
-        """Appends rows. Hash-partitioning them by row_hash into the bucket
-        count first (the same hash the buckets use) makes each write task
-        hold one bucket, so a run adds one file per bucket, not one per
-        bucket and task."""
+    def append_rows(self, rows: DataFrame) -> int:
+        """Appends rows and returns how many were written.
+
+        Hash-partitioning them by row_hash into the bucket count first (the
+        same hash the buckets use) makes each write task hold one bucket, so
+        a run adds one file per bucket, not one per bucket and task. The
+        count is observed in the write stage itself, where each successful
+        task is counted once even if earlier stages are re-run after an
+        executor is lost."""
+        counter = Observation(f"appended_{uuid.uuid4().hex}")
         (rows.select(*self.row_columns).repartition(self.buckets, "row_hash")
+         .observe(counter, F.count(F.lit(1)).alias("rows"))
          .write.insertInto(self.rows_table))
+        return int(counter.get.get("rows", 0))
 
     def replace_deleted(self, deleted_hashes: DataFrame) -> None:
         (deleted_hashes.select("row_hash").repartition(self.buckets, "row_hash")
