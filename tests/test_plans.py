@@ -92,3 +92,22 @@ def test_snapshot_selection_prunes_partitions_dynamically(spark, tables_dir):
     assert "dynamicpruning" in executed(df.groupBy("row_hash").count()).lower()
     assert df.columns == copy.columns
     assert df.count() == copy.where(copy.source_file.endswith(LATEST_SNAPSHOT)).count()
+
+
+def test_hot_content_is_combined_before_the_shuffle(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from ironledger.operators.snapshots import soft_delete_flags
+
+    raw = raw_table(spark, tables_dir)
+    n = raw.count()
+    hot_row = raw.where(raw.source_file.endswith(LATEST_SNAPSHOT)).limit(1)
+    # Half as many copies of one latest-snapshot row as there are rows: a third of the result.
+    hot = hot_row.withColumn("_k", F.explode(F.array_repeat(F.lit(1), n // 2))).drop("_k")
+    skewed = raw.unionByName(hot)
+    flags = soft_delete_flags(skewed, LATEST_SNAPSHOT)
+    plan = executed(flags)
+    assert "partial_max" in plan and plan.count("Exchange hashpartitioning") == 1
+    got = {r[0]: r[1] for r in flags.collect()}
+    want = {r[0]: r[1] for r in soft_delete_flags(raw, LATEST_SNAPSHOT).collect()}
+    assert got == want
