@@ -87,3 +87,18 @@ def test_approx_median_rank_bound(spark, duck, tables_dir):
             continue
         positions = [i + 1 for i, v in enumerate(vals) if v == med]
         assert positions and min(abs(r - n / 2) for r in positions) <= 0.01 * n + 1
+
+
+def test_every_numeric_type_is_a_measure(spark):
+    from decimal import Decimal
+
+    df = spark.createDataFrame(
+        [("a", Decimal("1.50"), 3, None), ("a", Decimal("2.50"), 5, None), ("b", None, 7, None)],
+        "team string, fee decimal(10,2), lifts bigint, day date")
+    catalog = {r["column_name"]: r["is_numeric"] for r in P.column_catalog(df).collect()}
+    assert catalog == {"team": False, "fee": True, "lifts": True, "day": False}
+    got = {r[0]: float(r[1]) if r[1] is not None else None
+           for r in P.profile(df, "Team", "Sum", "Fee").collect()}
+    assert got == {"a": 4.0, "b": None}
+    with pytest.raises(ValueError):
+        P.profile(df, "Day", "Sum", "Team")
