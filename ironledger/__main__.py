@@ -93,6 +93,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             summary = run_reported(store, log, raw, run, args.consumer)
         print(json.dumps(summary.__dict__))
+        if summary.error:
+            return 1
     elif args.command == "ingest":
         from ironledger.plans.ingest import IngestLogTable, IngestRun, run_ingest, summarize
         from ironledger.sources.archives import read_inbox

@@ -101,8 +101,9 @@ CLEANSE_PENDING_EVENTS_SQL = (
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and totals of a full cleanse run into an empty table."""
-    _, summary = full_cleanse(spark, tables_dir, "run-summary")
-    return summary.to_df(spark)
+    store = new_store(spark, "run-summary")
+    return P.run_reported(store, ingest_log(spark, tables_dir), raw_table(spark, tables_dir),
+                          CLEANSE_RUN, CLEANSE_CONSUMER).to_df(spark)
 
 
 RUN_SUMMARY_SQL = f"""
@@ -118,9 +119,8 @@ class _Interrupted(RuntimeError):
 
 
 def cleanse_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recovery drill: a run stops after appending the rows of events up to
-    a given id and before recording them; a second run resumes from the
-    recorded progress. Returns the consumer's process-log rows with the
+    """Recovery drill: a run stops after appending the rows of an event and
+    before recording it; the next one resumes from the recorded progress. Returns the consumer's process-log rows with the
     derived mark. Nothing is recorded twice and the table equals that of an
     uninterrupted run."""
     store = new_store(spark, "cleanse-resume")
@@ -129,6 +129,7 @@ def cleanse_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     def stop() -> None:
         raise _Interrupted("stopped after the append")
 
+    P.run_cleanse(store, log, raw, CLEANSE_RUN, RESUME_CONSUMER, through_event=RESUME_STOP_AFTER_EVENT - 1)
     try:
         P.run_cleanse(store, log, raw, CLEANSE_RUN, RESUME_CONSUMER,
                       through_event=RESUME_STOP_AFTER_EVENT, after_append=stop)

@@ -12,25 +12,29 @@ and then, set-wise rather than file by file:
   4. records every pending event, with or without a file, in the process
      log, which advances the mark.
 
-Only the pending event list (log rows) and counters reach the driver. A
-rerun after a failure at any step repeats nothing: the append is an anti
+A run fails before it writes anything if a pending event's file has no rows:
+its rows may not be there yet, and taking it for an empty snapshot would flag
+the whole table as deleted. Only counters reach the driver. A rerun after a failure at any step repeats nothing: the append is an anti
 join against stored hashes, the flags are recomputed whole, and process
 rows are keyed by process_id.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironledger import schema as S
 from ironledger.operators import cleanse as C
 from ironledger.operators.events import NO_EVENT, event_files, process_entries
 from ironledger.operators.snapshots import hashed
 from ironledger.plans.store import CleansedStore, Run
-from ironledger.session import broadcast_if_small
+
+_log = logging.getLogger("ironledger.cleanse")
 
 STATUS_SUCCESS = "SUCCESS"
 STATUS_NO_NEW_EVENTS = "NO NEW EVENTS"
@@ -41,6 +45,10 @@ class EmptyIngestLog(RuntimeError):
     """The ingest log holds no event at all, so there is nothing to resume from."""
 
 
+class MissingFile(RuntimeError):
+    """A pending event names a file that the raw table has no rows of."""
+
+
 @dataclass
 class RunSummary:
     status: str
@@ -62,53 +70,45 @@ def consumer_hwm(store: CleansedStore, consumer: str) -> int:
 
 
 def pending(ingest_log: DataFrame, hwm: int, max_events: int | None = None,
-            through_event: int | None = None) -> list[tuple[int, str | None]]:
+            through_event: int | None = None) -> DataFrame:
     """(event_id, file) of logged events above ``hwm`` (and at most
-    ``through_event``), ascending; these are log rows only."""
+    ``through_event``). The last event is settled here, so events that are
+    logged while the run goes on wait for the next one."""
     rows = event_files(ingest_log).where(F.col("event_id") > F.lit(hwm))
     if through_event is not None:
         rows = rows.where(F.col("event_id") <= F.lit(through_event))
-    rows = rows.orderBy("event_id")
-    if max_events is not None:
-        rows = rows.limit(max_events)
-    return [(int(r["event_id"]), r["file"]) for r in rows.collect()]
-
+    taken = rows if max_events is None else rows.orderBy("event_id").limit(max_events)
+    last = taken.agg(F.max("event_id")).first()[0]
+    return rows.where(F.col("event_id") <= F.lit(last).cast("bigint"))
 
-_PARTITION_PATH = r".*/year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+$"
 
+def rows_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``raw`` that came from ``files`` (source_file and any other columns).
 
-def pending_files_filter(files: list[str]):
-    """Rows of ``files``: a source_file filter, plus, for paths laid out as
-    ``.../year=Y/month=M/day=D/<file>``, equality filters on the partition
-    columns so a partitioned raw table reads only those folders."""
-    import re
+    A landed path names its date as ``year=``, ``month=`` and ``day=`` folders.
+    Joining on these as well lets a raw table partitioned by them skip all
+    other folders, however many files there are."""
+    dates = [c for c in S.PARTITION_COLUMNS if c in raw.columns]
+    keyed = files.withColumns({c: F.regexp_extract("source_file", f"/{c}=([^/]+)/", 1) for c in dates})
+    return raw.join(keyed, ["source_file", *dates])
 
-    condition = F.col("source_file").isin(files)
-    parts = [re.match(_PARTITION_PATH, f) for f in files]
-    if files and all(parts):
-        by_day = None
-        for y, m, d in sorted({p.groups() for p in parts}):
-            day = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
-            by_day = day if by_day is None else (by_day | day)
-        condition = condition & by_day
-    return condition
 
-
-def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int, str | None]],
-                   run: Run, consumer: str,
+def cleanse_events(store: CleansedStore, raw: DataFrame, events: DataFrame, run: Run, consumer: str,
                    after_append: Callable[[], None] | None = None) -> RunSummary:
-    """Applies ``events`` (ascending) to ``store``; see the module text."""
-    spark = store.spark
-    with_file = [(e, f) for e, f in events if f is not None]
-    files = sorted({f for _, f in with_file})
+    """Applies ``events`` (event_id, file) to ``store``; see the module text."""
+    has_file = F.col("file").isNotNull()
+    totals = events.agg(F.count(F.lit(1)).alias("events"), F.count("file").alias("files"),
+                        F.max(F.when(has_file, F.col("event_id"))).alias("last")).first()
+    if not totals["events"]:
+        return RunSummary(STATUS_NO_NEW_EVENTS, 0, 0, 0)
     rows_added = 0
-    if with_file:
-        first_event = {}
-        for e, f in with_file:
-            first_event.setdefault(f, e)
-        lookup = spark.createDataFrame(sorted(first_event.items()), "source_file string, event_id bigint")
-        batch = (raw.where(pending_files_filter(files))
-                 .join(broadcast_if_small(lookup, len(first_event)), "source_file"))
+    if totals["files"]:
+        files = (events.where(has_file).groupBy(F.col("file").alias("source_file"))
+                 .agg(F.min("event_id").alias("event_id")))
+        batch = rows_of_files(raw, files)
+        absent = files.join(batch.select("source_file").distinct(), "source_file", "left_anti").orderBy("event_id").first()
+        if absent is not None:
+            raise MissingFile(f"event {absent['event_id']} names a file without rows: {absent['source_file']}")
         spec = store.spec
         candidates = (C.candidate_rows(batch, "event_id", spec)
                       .withColumnRenamed("event_id", "first_event_id"))
@@ -118,12 +118,12 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: list[tuple[int,
         rows_added = store.append_rows(audited)
         if after_append is not None:
             after_append()
-        last_file = with_file[-1][1]
-        keep = hashed(raw.where(pending_files_filter([last_file])), spec.source_columns).select("row_hash")
+        newest = (events.where(has_file & (F.col("event_id") == F.lit(totals["last"])))
+                  .select(F.col("file").alias("source_file")).distinct())
+        keep = hashed(rows_of_files(raw, newest), spec.source_columns).select("row_hash")
         store.replace_deleted(C.deleted_hashes(store.rows(), keep))
-    ids = spark.createDataFrame([(e,) for e, _ in events], "event_id bigint")
-    store.append_process_entries(process_entries(ids, consumer, run.job_run_id, run.now))
-    return RunSummary(STATUS_SUCCESS, len(events), len(with_file), rows_added)
+    store.append_process_entries(process_entries(events, consumer, run.job_run_id, run.now))
+    return RunSummary(STATUS_SUCCESS, totals["events"], totals["files"], rows_added)
 
 
 def run_cleanse(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
@@ -137,27 +137,20 @@ def run_cleanse(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run
     if ingest_log.select("event_id").limit(1).count() == 0:
         raise EmptyIngestLog("the ingest log is empty")
     hwm = consumer_hwm(store, consumer)
-    events = pending(ingest_log, hwm, max_events, through_event)
-    if not events:
-        return RunSummary(STATUS_NO_NEW_EVENTS, 0, 0, 0)
-    return cleanse_events(store, raw, events, run, consumer, after_append)
+    return cleanse_events(store, raw, pending(ingest_log, hwm, max_events, through_event), run, consumer, after_append)
 
 
 def run_reported(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
                  consumer: str, **options) -> RunSummary:
-    """``run_cleanse`` that always yields a summary: on an error the summary
-    has status FAILURE and the error text, and the error is raised again
-    once the summary is logged."""
-    import logging
-
-    log = logging.getLogger("ironledger.cleanse")
+    """``run_cleanse`` that always returns a summary, and logs it: on an error
+    its status is FAILURE and it holds the error's text."""
     try:
         summary = run_cleanse(store, ingest_log, raw, run, consumer, **options)
     except Exception as exc:
         summary = RunSummary(STATUS_FAILURE, 0, 0, 0, error=f"{type(exc).__name__}: {exc}")
-        log.error("cleanse run %s for %s: %s", run.job_run_id, consumer, summary)
-        raise
-    log.info("cleanse run %s for %s: %s", run.job_run_id, consumer, summary)
+        _log.exception("cleanse run %s for %s: %s", run.job_run_id, consumer, summary)
+        return summary
+    _log.info("cleanse run %s for %s: %s", run.job_run_id, consumer, summary)
     return summary
 
 

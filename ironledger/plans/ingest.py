@@ -9,8 +9,8 @@ A run over an inbox listing:
      ingested in this run; else 'no_csv' without a member; else 'ingested';
   3. numbers the ingested archives after the log's largest event id;
   4. lands each ingested member's bytes unchanged under
-     ``<root>/<dataset>/year=YYYY/month=MM/day=DD/snapshot=<md5>/<base name>``
-     (one folder per archive, so equal member names never overwrite);
+     ``<root>/<dataset>/year=YYYY/month=MM/day=DD/<md5>-<base name>``
+     (so equal member names never overwrite);
   5. appends one ingest-log event per landed archive.
 
 The classification is written to a run folder before anything is landed, so
@@ -27,7 +27,7 @@ import os
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ironledger import schema as S
@@ -101,6 +101,18 @@ def classify(archives: DataFrame, ingest_log: DataFrame, producer: str) -> DataF
     return meta.join(ranks, "path", "left").select("path", "md5", "member", "status", "rank")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Spark's readers name the files below it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
+def landed_location(root: str, prefix: Column) -> Column:
+    """Where an archive's member lands; needs its columns md5 and member."""
+    return F.concat(F.lit(root.rstrip("/") + "/"), prefix, F.lit("/"), F.col("md5"), F.lit("-"),
+                    F.substring_index("member", "/", -1))
+
+
 def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, landing_root: str,
                run: IngestRun, work_dir: str) -> DataFrame:
     """One ingest run; returns path, md5, status, member, event_id per archive."""
@@ -114,15 +126,15 @@ def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, la
      .withColumn("event_id", (F.lit(base_id) + F.col("rank")).cast("bigint"))
      .withColumn("target", F.when(
          F.col("status") == STATUS_INGESTED,
-         F.concat(F.lit(landing_root.rstrip("/") + "/"), prefix, F.lit("/snapshot="), F.col("md5"),
-                  F.lit("/"), F.substring_index("member", "/", -1))))
+         landed_location(qualified(spark, landing_root), prefix)))
      .write.mode("errorifexists").parquet(classified_path))
     classified = spark.read.parquet(classified_path)
-    failed = [r["path"] for r in classified.where(F.col("status") == STATUS_NO_CSV)
-              .select("path").collect()]
-    if failed:
-        _log.error("ingest run %s: %d archive(s) hold no CSV member: %s",
-                   run.run_id, len(failed), ", ".join(failed))
+    summary = summarize(classified).first().asDict()
+    _log.info("ingest run %s: %s", run.run_id, summary)
+    if summary["no_csv"]:
+        some = classified.where(F.col("status") == STATUS_NO_CSV).orderBy("path").select("path").take(20)
+        _log.error("ingest run %s: %d archive(s) hold no CSV member, first: %s",
+                   run.run_id, summary["no_csv"], ", ".join(r["path"] for r in some))
 
     to_land = (archives.select("path", "content")
                .join(classified.where(F.col("status") == STATUS_INGESTED)
@@ -167,8 +179,7 @@ def next_events(archives: DataFrame, ingest_log: DataFrame, run: IngestRun,
     base = ingest_log.agg(F.coalesce(F.max("event_id"), F.lit(NO_EVENT)).alias("b")).first()["b"]
     prefix = landing_prefix(run.dataset, ntz(run.now))
     ts_text = format_ts(ntz(run.now))
-    location = F.concat(F.lit(landing_root.rstrip("/") + "/"), prefix, F.lit("/snapshot="),
-                        F.col("md5"), F.lit("/"), F.substring_index("member", "/", -1))
+    location = landed_location(qualified(archives.sparkSession, landing_root), prefix)
     ingest = (classify(archives, ingest_log, run.producer)
               .where(F.col("status") == STATUS_INGESTED))
     return ingest.select(

@@ -1,16 +1,11 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: shared work folders."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a driver-built lookup table that is broadcast to
-# every task; larger ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,12 +26,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"ironledger-{label}-{uuid.uuid4().hex[:12]}")
-
-
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the caller-known row count is within ``limit``.
-
-    Used for lookup tables built on the driver from collected log rows,
-    whose size is known exactly; past the limit a normal join lets the
-    optimizer shuffle instead."""
-    return F.broadcast(df) if rows <= limit else df

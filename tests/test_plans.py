@@ -6,7 +6,7 @@ from ironledger.jobs import cleanse_jobs, landed_reports, snapshot_reports, vali
 from ironledger.jobs.snapshot_reports import LATEST_SNAPSHOT, raw_table
 from ironledger.operators import cleanse as C
 from ironledger.operators.snapshots import snapshot_rows
-from ironledger.plans.cleanse import pending_files_filter
+from ironledger.plans.cleanse import pending, rows_of_files
 
 
 def executed(df) -> str:
@@ -40,13 +40,24 @@ def test_filters_reach_the_scan(spark, tables_dir):
     assert "EqualTo(year,2024)" in plan and "EqualTo(month,06)" in plan
 
 
-def test_pending_files_prune_partitions(spark, tables_dir):
-    files = ["s3://b/meet_results/year=2024/month=06/day=28/x.csv"]
-    df = raw_table(spark, tables_dir).where(pending_files_filter(files))
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    plan = executed(df)
-    assert "EqualTo(day,28)" in plan
-    assert "In(source_file" in plan or "EqualTo(source_file" in plan
+def test_long_backlogs_prune_partitions(spark, tables_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ironledger.session import new_work_dir
+
+    folder = new_work_dir(spark, "backlog")
+    day = F.date_add(F.lit("2010-01-01").cast("date"), F.col("id").cast("int"))
+    path = F.concat(F.lit("s3://b/meet_results/"), F.date_format(day, "'year='yyyy'/month='MM'/day='dd"), F.lit("/snapshot=1/x.csv"))
+    spark.range(5000).select(F.col("id").alias("event_id"), F.to_json(F.struct(path.alias("s3_location"))).alias("payload")).write.parquet(os.path.join(folder, "log"))
+    (spark.range(3).select(path.alias("source_file"), *(F.date_format(day, f).alias(c) for c, f in (("year", "yyyy"), ("month", "MM"), ("day", "dd"))))
+     .write.partitionBy("year", "month", "day").parquet(os.path.join(folder, "raw")))
+    events = pending(spark.read.parquet(os.path.join(folder, "log")), 0)
+    raw = spark.read.schema("source_file string, year string, month string, day string").parquet(os.path.join(folder, "raw"))
+    rows = rows_of_files(raw, events.select(F.col("file").alias("source_file"), "event_id"))
+    assert "dynamicpruning" in executed(rows).lower()
+    assert sorted(r.event_id for r in rows.collect()) == [1, 2]
 
 
 def test_anti_join_reads_bucketed_target_without_shuffle(spark, tables_dir):
