@@ -103,9 +103,16 @@ def field_rules(field: FieldAccessor) -> list[tuple[str, str, Column]]:
 
 
 def rule_errors(field: FieldAccessor) -> Column:
-    """Array of (field, rule, value) structs, one per failing field, in header order."""
+    """Array of (field, rule, value) structs, one per failing field, in header order.
+
+    A field that must not be negative breaks ``float`` if it is no number at all."""
+    def broken(name: str, rule: str) -> Column:
+        if rule != RULE_NON_NEGATIVE:
+            return F.lit(rule)
+        return F.when(float_ok(field(name)), rule).otherwise(RULE_FLOAT)
+
     candidates = [
-        F.when(~ok, F.struct(F.lit(name).alias("field"), F.lit(rule).alias("rule"),
+        F.when(~ok, F.struct(F.lit(name).alias("field"), broken(name, rule).alias("rule"),
                              field(name).alias("value")))
         for name, rule, ok in field_rules(field)
     ]

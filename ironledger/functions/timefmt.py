@@ -15,7 +15,7 @@ def format_ts(ts: Column) -> Column:
 
 def parse_ts(text: Column) -> Column:
     """Timestamp text back to a zone-less timestamp; NULL when unparsable."""
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    return text.try_cast("timestamp_ntz")
 
 
 def landing_prefix(dataset: str, ts: Column) -> Column:

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from ironledger import schema as S
 from ironledger.functions.timefmt import landing_key
+from ironledger.jobs.log_reports import CLEANSE_CONSUMER
 from ironledger.operators import notices as N
-from ironledger.operators.events import ntz
+from ironledger.operators.events import ntz, process_entries
 from ironledger.plans import ingest as I
+from ironledger.plans.cleanse import run_reported
+from ironledger.plans.store import CleansedStore, Run
 from ironledger.session import new_work_dir
 from ironledger.sources import archives as A
+from ironledger.sources.raw import read_raw_csv
 from ironledger.sources.tables import read_table
 
 # Ingest run time (UTC) and producer of the archive reports.
@@ -122,6 +126,24 @@ def reingest_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome.select("path", "status")
 
 
+def inbox_to_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily load: ingests the archives, then cleanses the CSVs that the new
+    events name into an empty table. Returns each stored row's hash, the first
+    event and archive that held it, and whether the newest file lacks it."""
+    work, log, outcome = _ingest_once(spark, tables_dir, "daily-load")
+    store = CleansedStore(spark, os.path.join(work, "store"))
+    run = Run(CLEANSE_CONSUMER, CLEANSE_CONSUMER, "daily-load", INGEST_AT)
+    store.append_process_entries(process_entries(ingest_log(spark, tables_dir), CLEANSE_CONSUMER, "earlier", INGEST_AT))
+    if outcome.where("event_id is not null").limit(1).count():
+        raw = read_raw_csv(spark, os.path.join(work, "landing", S.LANDING_DATASET), multiline=True)
+        summary = run_reported(store, log.read(), raw, run, CLEANSE_CONSUMER)
+        if summary.error:
+            raise RuntimeError(summary.error)
+    return (store.row_events().withColumnRenamed("first_event_id", "event_id")
+            .join(outcome.select("event_id", "path"), "event_id")
+            .select("row_hash", "event_id", "path", "is_deleted"))
+
+
 def arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One notification line per new landed results file, from storage notices."""
     notices = read_table(spark, tables_dir, "object_notices")

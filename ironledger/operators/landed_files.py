@@ -109,8 +109,8 @@ def validation_summary(lines: DataFrame) -> DataFrame:
 def snapshot_table(lines: DataFrame, file_path: str) -> DataFrame:
     """One landed snapshot file parsed as CSV with its header naming the
     columns: one row per later record, the 42 contract columns taken by
-    header name (NULL when the header lacks one), values as text, empty
-    fields NULL."""
+    header name (NULL when the header or a short record lacks one), values as
+    text, empty fields NULL."""
     parsed = parsed_records(lines.where(F.col("file_path") == F.lit(file_path)))
     # The header is one record of metadata: read it once, then pick fields
     # by position.
@@ -120,6 +120,6 @@ def snapshot_table(lines: DataFrame, file_path: str) -> DataFrame:
     def value(h: str) -> Column:
         if h not in header:
             return F.lit(None).cast("string")
-        return F.nullif(F.element_at("fields", header.index(h) + 1), F.lit(""))
+        return F.nullif(F.try_element_at("fields", F.lit(header.index(h) + 1)), F.lit(""))
 
     return body_records(parsed).select(*[value(h).alias(h) for h in S.SOURCE_HEADER])

@@ -44,11 +44,13 @@ def column_catalog(df: DataFrame) -> DataFrame:
 
 
 def _by_label(df: DataFrame, label: str, numeric: bool) -> str:
-    for f in df.schema.fields:
-        if label_of(f.name) == label and isinstance(f.dataType, NumericType) == numeric:
-            return f.name
     kind = "measure" if numeric else "grouping"
-    raise ValueError(f"{label!r} is not an offered {kind}")
+    named = [f.name for f in df.schema.fields if label_of(f.name) == label and isinstance(f.dataType, NumericType) == numeric]
+    if not named:
+        raise ValueError(f"{label!r} is not an offered {kind}")
+    if len(named) > 1:
+        raise ValueError(f"{label!r} names more than one {kind}: {', '.join(named)}")
+    return named[0]
 
 
 def measure(function: str, column: str | None) -> tuple[str, Column]:
@@ -60,7 +62,7 @@ def measure(function: str, column: str | None) -> tuple[str, Column]:
         if function != "Count":
             raise ValueError("'*' is offered for Count only")
         return "count_all", F.count(F.lit(1))
-    return f"{prefix}_{column}", agg(F.col(column))
+    return f"{prefix}_{column}", agg(F.col(f"`{column}`"))
 
 
 def profile(df: DataFrame, grouping: str, function: str, argument: str) -> DataFrame:
@@ -71,17 +73,16 @@ def profile(df: DataFrame, grouping: str, function: str, argument: str) -> DataF
     ordered by the measure, largest first, NULLs last. Aggregates combine
     map-side; the exact median keeps one count per distinct value of a
     group in its buffer."""
-    by = _by_label(df, grouping, numeric=False)
     column = None if argument == ALL_ROWS else _by_label(df, argument, numeric=True)
-    name, agg = measure(function, column)
-    return (df.where(F.col(by).isNotNull())
-            .groupBy(by).agg(agg.alias(name))
-            .orderBy(F.col(name).desc_nulls_last()))
+    return profile_column(df, _by_label(df, grouping, numeric=False), function, column)
 
 
 def profile_column(df: DataFrame, by: str, function: str, column: str | None) -> DataFrame:
     """As ``profile`` but naming columns directly."""
-    return profile(df, label_of(by), function, ALL_ROWS if column is None else label_of(column))
+    name, agg = measure(function, column)
+    return (df.where(F.col(f"`{by}`").isNotNull())
+            .groupBy(F.col(f"`{by}`")).agg(agg.alias(name))
+            .orderBy(F.col(f"`{name}`").desc_nulls_last()))
 
 
 def approx_median(df: DataFrame, by: str, column: str, relative_error: float = 0.001) -> DataFrame:

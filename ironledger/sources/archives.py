@@ -115,15 +115,14 @@ def extract_lines(archives: DataFrame) -> DataFrame:
 def _filesystem(uri: str):
     from pyarrow import fs as pafs
 
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
 
 
 def write_member(content: bytes, member: str, target: str) -> int:
-    """Streams the member's bytes unchanged to ``target``; returns bytes written.
+    """Streams the member's bytes unchanged to ``target``, a path with a scheme; returns bytes written.
     Rewriting the same target gives the same bytes, so task retries are safe."""
     filesystem, path = _filesystem(target)
     parent = path.rsplit("/", 1)[0]

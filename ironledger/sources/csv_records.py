@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 
 CHUNK_LINES = 100_000
 
-# A comma outside quotes: an even number of quote characters follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field behind its comma. Nothing in it is tried twice, so the time follows
+# the record's length; an unclosed quote reaches to the end.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
 def _quotes(line: Column) -> Column:
@@ -136,7 +137,7 @@ def split_fields(text: Column) -> Column:
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
     plain = F.split(text, ",", -1)
-    quoted = F.transform(F.split(text, _FIELD_SPLIT, -1), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)), unquote)
     return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
 

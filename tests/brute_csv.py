@@ -51,7 +51,9 @@ def check(fields):
             if not (x == "" or NUM.match(x)):
                 errs.append((h, "float", x))
         elif h in S.NON_NEGATIVE_FIELDS:
-            if not (x == "" or (NUM.match(x) and float(x.strip()) >= 0)):
+            if x != "" and not NUM.match(x):
+                errs.append((h, "float", x))
+            elif x != "" and float(x.strip()) < 0:
                 errs.append((h, "non_negative", x))
         elif h == "Place":
             if not (INT.match(x) or x in S.PLACE_CODES):
