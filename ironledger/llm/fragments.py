@@ -7,7 +7,6 @@ most of a text is found among the fragments that the task has seen already.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
@@ -54,7 +53,3 @@ def tokenizer(content: bytes):
     made.no_truncation()
     made.no_padding()
     return made
-
-
-#: Runs of white space go with the word behind them, as split patterns look ahead from white space only.
-SPACED_WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironledger.llm.batches import slices
-from ironledger.llm.fragments import SPACED_WORDS, Known, shared_file, tokenizer
+from ironledger.llm.byte_ids import id_encoder
+from ironledger.llm.fragments import shared_file
 
 WINDOW = 1024
 #: Document ends that are packed together; more of them leave less padding, and take more memory.
@@ -90,8 +91,7 @@ def _packer(file, window: int, end_id: int):
         return pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:-1]), pa.array(columns[-1], pa.binary())], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = tokenizer(file.value)
-        known = Known(lambda new: [np.array(e.ids, dtype="<u4").tobytes() for e in made.encode_batch_fast(new, add_special_tokens=False)])
+        encode = id_encoder(file.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence_id = TaskContext.get().partitionId() << 33
         pool: list[tuple] = []
@@ -112,7 +112,7 @@ def _packer(file, window: int, end_id: int):
         for batch in slices(batches, "text"):
             whole = []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = b"".join(known.of(SPACED_WORDS.findall(text or ""))) + end
+                ids = encode(text or "").tobytes() + end
                 total = len(ids) // 4
                 full = total - total % window
                 for at in range(0, full, window):

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ironledger.llm.byte_ids import id_encoder
 from ironledger.llm.packing import combinations, packed, packed_documents, repeat_counts
 from ironledger.llm.token_counts import token_counts
 from ironledger.llm.word_codec import WordEncoder, encoded_and_decoded
@@ -86,6 +87,21 @@ def test_packing_holds_every_id_once(documents_of, texts, tokenizers_dir):
     assert short <= 3  # one for each partition
 
 
+def test_ids_equal_the_library_for_any_text(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    made = library(path)
+    with open(path, "rb") as file:
+        encode = id_encoder(file.read())
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(max_size=60))
+    def same(text):
+        assert encode(text).tolist() == made.encode(text, add_special_tokens=False).ids
+    same()
+    blank = "a" + " " * 1_200_000 + "b"
+    assert encode(blank).tolist() == made.encode(blank, add_special_tokens=False).ids
+
+
 def test_combinations_fill_the_window_and_match_the_histogram():
     ways = combinations(10, {1, 3, 4, 6, 7, 5})
     assert all(sum(length * n for length, n in way.items()) == 10 for way in ways)
