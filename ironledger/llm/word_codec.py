@@ -16,6 +16,8 @@ from ironledger.llm.batches import slices
 from ironledger.llm.fragments import WHITE_SPACE, Known, shared_file, tokenizer
 
 WORDS = re.compile(f"[^{WHITE_SPACE}]+")
+#: How printable ASCII words split once they are in lower case; these characters stand for themselves as bytes.
+ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 #: The byte-level alphabet ends below this character.
 ALPHABET = 512
 
@@ -42,12 +44,15 @@ class WordEncoder:
         for token in model["vocab"]:
             codes = np.frombuffer(token.removesuffix(suffix).encode("utf-32-le"), dtype=np.uint32)
             self.joined[codes[:-1], codes[1:]] = True
+        size = 1 + max([*model["vocab"].values(), *(t["id"] for t in rules["added_tokens"])])
+        self.numbers = [str(n) for n in range(size)]
+        self.tokens = [self.whole.id_to_token(n) for n in range(size)]
         self.fragments: dict[tuple[str, bool], list[int]] = {}
 
     def pieces(self, word: str) -> list[str]:
         """The pre-tokens of a word, in the byte-level alphabet."""
-        if word.isascii() and word.isalpha():
-            return [word.lower()]
+        if word.isascii() and word.isprintable():
+            return ASCII_PIECES.findall(word.lower())
         return [p for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(word))]
 
     def encode(self, words: list[str]) -> list[list[int]]:
@@ -69,9 +74,11 @@ class WordEncoder:
         for word, odd, part in zip(words, special, parts, strict=True):
             ids: list[int] = self.whole.encode(word, add_special_tokens=False).ids if odd else []
             for piece in part:
-                edges = [0, *inside.get(at, ()), len(piece)]
-                for a, b in zip(edges, edges[1:], strict=False):
-                    ids = ids + self._fragment(piece[a:b], b == len(piece))
+                start = 0
+                for cut in inside.get(at, ()):
+                    ids = ids + self._fragment(piece[start:cut], False)
+                    start = cut
+                ids = ids + self._fragment(piece[start:], True)
                 at += 1
             out.append(ids)
         return out
@@ -92,9 +99,9 @@ def word_encoder(content: bytes) -> WordEncoder:
 def _coder(file):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(file.value)
-        token = encoder.whole.id_to_token
-        known = Known(lambda new: [(len(ids), " ".join(map(str, ids)), " ".join(map(token, ids))) for ids in encoder.encode(new)],
-                      most_chars=3_000_000)
+        number, token = encoder.numbers.__getitem__, encoder.tokens.__getitem__
+        known = Known(lambda new: [(len(ids), " ".join(map(number, ids)), " ".join(map(token, ids))) for ids in encoder.encode(new)],
+                      most_chars=8_000_000)
         for batch in slices(batches, "text"):
             counts, ids, decoded = [], [], []
             for text in batch.column("text").to_pylist():
