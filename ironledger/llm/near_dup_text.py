@@ -106,6 +106,7 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     linked = components(stages, compared.mapInArrow(_verified, EDGE), "links")
     named = stages.put(first_of.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
                        .select(*content, F.coalesce("component", "first_id").alias("group_id")), "groups")
+    stages.drop_all_but("signatures", "groups")
     return (signed.select("id", *content).join(named, content, "left")
             .groupBy("id").agg(F.min(F.coalesce("group_id", "id")).alias("group_id"))
             .select(F.col("id").alias(id_column), "group_id", (F.col("id") == F.col("group_id")).alias("kept")))

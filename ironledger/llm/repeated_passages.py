@@ -24,7 +24,9 @@ from ironledger.llm.suffix_runs import front_coded, merged
 LENGTH = 400
 GRAM = 128
 #: Bytes of contexts that a task holds before it sorts and sends them as one run.
-RUN_BYTES = 32 << 20
+RUN_BYTES = 16 << 20
+#: Bytes whose windows are compared at once; working memory is about a hundred times as much.
+COMPARED_BYTES = 1 << 20
 
 
 def anchors(raw: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -153,7 +155,7 @@ def _repeats(length: int, gram: int):
                         ready += waiting
                         size += sum(len(e[0]) for e in waiting)
                     waiting, group = [], group + 1
-                    if size > RUN_BYTES // 8:
+                    if size > COMPARED_BYTES:
                         out += found(ready)
                         ready, size = [], 0
                 r = rows[run_at]
@@ -237,6 +239,8 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
     spans = (runs.where("part is null").select("id", "low", "context").join(repeats, "context")
              .select("id", F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("stop")).alias("stop")).alias("span"))
              .groupBy("id").agg(F.collect_list("span").alias("spans")))
+    spans = stages.put(spans, "spans")
+    stages.drop_all_but("spans")
     return (texts.join(spans, "id", "left").select("id", raw, "spans")
             .mapInArrow(_cut, "id long, n_bytes long, kept binary, removed array<struct<start: long, stop: long>>")
             .withColumnRenamed("id", id_column))

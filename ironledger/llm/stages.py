@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironledger.session import new_work_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Stages:
     """Writes results as Parquet and reads them back, which cuts their lineage.
 
-    A lost executor then costs a re-read, not a recomputation. The tables lie
-    under ``spark.checkpoint.dir``; ``drop`` removes one that this object wrote."""
+    A lost executor then costs a re-read, not a recomputation, and the shuffle
+    files behind a table are freed once it is written. The tables lie under
+    ``spark.checkpoint.dir``; ``drop`` removes one that this object wrote."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
@@ -22,7 +25,13 @@ class Stages:
 
     def put(self, df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(self.root, name)
-        df.write.parquet(path)
+        conf = self.spark.conf
+        before = conf.get(FREE_SHUFFLES, "false")
+        conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            conf.set(FREE_SHUFFLES, before)
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -30,3 +39,7 @@ class Stages:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self._written.pop(name))
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+    def drop_all_but(self, *names: str) -> None:
+        for name in [n for n in self._written if n not in names]:
+            self.drop(name)
