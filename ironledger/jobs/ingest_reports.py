@@ -75,21 +75,10 @@ def _run(label: str) -> I.IngestRun:
 
 
 def next_ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingest-log events for archives to be ingested now, numbered after
-    the log's latest id; the location names where each member lands."""
-    work = new_work_dir(spark, "next-events")
-    log = I.IngestLogTable(spark, os.path.join(work, "metadata", "ingest_log"))
-    given = ingest_log(spark, tables_dir)
-    log.append(given)
-    base = given.agg(F.max("event_id")).first()[0]
-    events = I.next_events(source_archives(spark, tables_dir), log.read(),
-                           _run("next-events"), os.path.join(work, "landing"))
-    events_path = os.path.join(work, "next_events")
-    events.write.parquet(events_path)
-    log.append(spark.read.parquet(events_path))
-    appended = log.read().where(F.col("event_id") > F.lit(-1 if base is None else int(base)))
-    return (spark.read.parquet(events_path).select("event_id", "path")
-            .join(appended, "event_id")
+    """The events that an ingest run appends to the log, numbered after its
+    latest id; the location names where each archive's member has landed."""
+    _, log, outcome = _ingest_once(spark, tables_dir, "next-events")
+    return (outcome.select("event_id", "path").join(log.read(), "event_id")
             .select("event_id", "path", "ingest_ts", "event_producer", "event_type",
                     "source_system", "file_md5_hash", "payload"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironledger.operators import landed_files as V
-from ironledger.sources.csv_records import parsed_records
+from ironledger.sources.csv_records import parsed_headers, parsed_records
 from ironledger.sources.tables import read_table
 
 # The landed snapshot file read by the snapshot scan report.
@@ -20,7 +20,7 @@ def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accept or reject each landed file by its header."""
-    return V.header_verdicts(parsed_records(landed_lines(spark, tables_dir)))
+    return V.header_verdicts(parsed_headers(landed_lines(spark, tables_dir)))
 
 
 def record_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ and then, set-wise rather than file by file:
 
 A run fails before it writes anything if a pending event's file has no rows:
 its rows may not be there yet, and taking it for an empty snapshot would flag
-the whole table as deleted. Only counters reach the driver. A rerun after a failure at any step repeats nothing: the append is an anti
-join against stored hashes, the flags are recomputed whole, and process
-rows are keyed by process_id.
+the whole table as deleted. Only counters reach the driver. A rerun after a
+failure at any step repeats nothing: the append is an anti join against stored
+hashes, the flags are recomputed whole, and process rows are keyed by
+process_id.
 """
 
 from __future__ import annotations

@@ -79,16 +79,17 @@ class IngestRun:
     dataset: str = S.LANDING_DATASET
 
 
-def classify(archives: DataFrame, ingest_log: DataFrame, producer: str) -> DataFrame:
-    """path, md5, member, status, rank (1.. among ingested, in path order)."""
+def classify(members: DataFrame, ingest_log: DataFrame, producer: str) -> DataFrame:
+    """path, md5, member, status, rank (1.. among ingested, in path order).
+
+    ``members`` (path, md5, member) is read several times, so it should be stored."""
     known = (ingest_log.where(F.col("event_producer") == F.lit(producer))
              .select(F.col("file_md5_hash").alias("md5")).distinct()
              .withColumn("logged", F.lit(True)))
-    meta = A.with_member(archives)
     # The first path of each fingerprint; an aggregate (combined map-side)
     # rather than a window, so many copies of one archive never meet in one task.
-    firsts = meta.groupBy("md5").agg(F.min("path").alias("first_path"))
-    meta = meta.join(known, "md5", "left").join(firsts, "md5")
+    firsts = members.groupBy("md5").agg(F.min("path").alias("first_path"))
+    meta = members.join(known, "md5", "left").join(firsts, "md5")
     status = (F.when(F.col("logged").isNotNull(), STATUS_SEEN)
               .when(F.col("member").isNull(), STATUS_NO_CSV)
               .when(F.col("path") != F.col("first_path"), STATUS_SEEN)
@@ -120,9 +121,11 @@ def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, la
     latest = current_log.agg(F.max("event_id").alias("m")).first()["m"]
     base_id = NO_EVENT if latest is None else int(latest)
 
+    members_path = os.path.join(work_dir, "members")
+    A.with_member(archives).write.mode("errorifexists").parquet(members_path)
     classified_path = os.path.join(work_dir, "classified")
     prefix = landing_prefix(run.dataset, ntz(run.now))
-    (classify(archives, current_log, run.producer)
+    (classify(spark.read.parquet(members_path), current_log, run.producer)
      .withColumn("event_id", (F.lit(base_id) + F.col("rank")).cast("bigint"))
      .withColumn("target", F.when(
          F.col("status") == STATUS_INGESTED,
@@ -169,26 +172,3 @@ def summarize(outcome: DataFrame) -> DataFrame:
                         F.count_if(F.col("status") == STATUS_NO_CSV).alias("no_csv"))
             .withColumn("status", F.when(F.col("no_csv") > 0, "FAILURE")
                         .when(F.col("ingested") > 0, "SUCCESS").otherwise("NO NEW DATA")))
-
-
-def next_events(archives: DataFrame, ingest_log: DataFrame, run: IngestRun,
-                landing_root: str) -> DataFrame:
-    """The ingest-log events a run would append, without landing anything:
-    event_id, path, ingest_ts, event_producer, event_type, source_system,
-    file_md5_hash, payload (location is where the member will land)."""
-    base = ingest_log.agg(F.coalesce(F.max("event_id"), F.lit(NO_EVENT)).alias("b")).first()["b"]
-    prefix = landing_prefix(run.dataset, ntz(run.now))
-    ts_text = format_ts(ntz(run.now))
-    location = landed_location(qualified(archives.sparkSession, landing_root), prefix)
-    ingest = (classify(archives, ingest_log, run.producer)
-              .where(F.col("status") == STATUS_INGESTED))
-    return ingest.select(
-        (F.lit(int(base)) + F.col("rank")).cast("bigint").alias("event_id"),
-        "path",
-        ntz(run.now).alias("ingest_ts"),
-        F.lit(run.producer).alias("event_producer"),
-        F.lit(S.NEW_FILE_EVENT).alias("event_type"),
-        F.lit(run.source_system).alias("source_system"),
-        F.col("md5").alias("file_md5_hash"),
-        encode_payload(ts_text, F.lit(run.producer), F.lit(S.NEW_FILE_EVENT),
-                       F.lit(run.source_system), F.col("md5"), location).alias("payload"))

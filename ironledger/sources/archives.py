@@ -66,7 +66,14 @@ def with_member(archives: DataFrame) -> DataFrame:
                            first_csv_member("content").alias("member"))
 
 
-def _member_lines(path: str, content: bytes) -> Iterator[tuple[str, str, int, str]]:
+def _text(line: bytes) -> str | None:
+    try:
+        return line.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+
+
+def _member_lines(path: str, content: bytes) -> Iterator[tuple[str, str, int, str | None]]:
     member = first_csv_member_name(content)
     if member is None:
         return
@@ -80,17 +87,22 @@ def _member_lines(path: str, content: bytes) -> Iterator[tuple[str, str, int, st
             pieces = (pending + block).split(b"\n")
             pending = pieces.pop()
             for piece in pieces:
-                yield path, member, index, piece.decode("utf-8", errors="replace")
+                yield path, member, index, _text(piece)
                 index += 1
         if pending:
-            yield path, member, index, pending.decode("utf-8", errors="replace")
+            yield path, member, index, _text(pending)
 
 
 LINES_SCHEMA = "path string, member string, line_index bigint, line string"
 
 
+def _line_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.string(), pa.string(), pa.int64(), pa.string()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=["path", "member", "line_index", "line"])
+
+
 def _lines_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["path", "member", "line_index", "line"]
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
@@ -99,16 +111,17 @@ def _lines_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for row in _member_lines(path, content):
                 buf.append(row)
                 if len(buf) >= LINE_BATCH_ROWS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*buf)], names=names)
+                    yield _line_batch(buf)
                     buf = []
             if buf:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*buf)], names=names)
+                yield _line_batch(buf)
 
 
 def extract_lines(archives: DataFrame) -> DataFrame:
     """path, member, line_index, line: the first CSV member of each archive
     decoded as UTF-8 and split at '\\n' (a final empty piece after a trailing
-    break is not a line). Archives without a member give no rows."""
+    break is not a line). A line that is not valid UTF-8 is NULL, never altered
+    text. Archives without a member give no rows."""
     return archives.select("path", "content").mapInArrow(_lines_batches, LINES_SCHEMA)
 
 

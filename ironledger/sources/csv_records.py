@@ -141,8 +141,26 @@ def split_fields(text: Column) -> Column:
     return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
 
+def _parsed(found: DataFrame) -> DataFrame:
+    return (found.withColumn("fields", split_fields(F.col("text")))
+            .withColumn("field_count", F.size("fields")))
+
+
 def parsed_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """records() plus ``fields`` (array of text) and ``field_count``."""
-    return (records(lines, chunk_lines)
-            .withColumn("fields", split_fields(F.col("text")))
-            .withColumn("field_count", F.size("fields")))
+    return _parsed(records(lines, chunk_lines))
+
+
+def parsed_headers(lines: DataFrame) -> DataFrame:
+    """The first record of each file: file_path, record_number, text, fields, field_count.
+
+    It is the first line, unless that leaves a quote open; only the lines of
+    such files are numbered."""
+    begins = lines.groupBy("file_path").agg(F.min("line_index").alias("line_index"))
+    firsts = (lines.join(begins, ["file_path", "line_index"]).select("file_path", F.col("line").alias("text"))
+              .dropDuplicates(["file_path"]))
+    is_open = _quotes(F.col("text")) % 2 == 1
+    longer = (numbered_lines(lines.join(firsts.where(is_open), "file_path", "left_semi")).where("record_number = 1")
+              .groupBy("file_path").agg(F.sort_array(F.collect_list(F.struct("line_index", "line"))).alias("parts"))
+              .select("file_path", F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text")))
+    return _parsed(firsts.where(~is_open).unionByName(longer).withColumn("record_number", F.lit(1)))

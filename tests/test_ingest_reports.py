@@ -143,6 +143,18 @@ def test_next_ingest_events(spark, case):
     assert [r["path"] for r in got] == ingested
     assert [r["event_id"] for r in got] == list(range(int(log["event_id"].max()) + 1,
                                                       int(log["event_id"].max()) + 1 + len(ingested)))
+    for r in got:
+        with open(json.loads(r["payload"])["s3_location"].removeprefix("file:"), "rb") as landed:
+            assert landed.read() == info[r["path"]][3]
+
+
+def test_lines_that_are_not_utf8_are_null(spark):
+    # An invented archive with a deliberately broken second line.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("x.csv", b"caf\xc3\xa9\ncaf\xe9\nend")
+    archives = spark.createDataFrame([("x.zip", bytearray(buf.getvalue()))], "path string, content binary")
+    assert [r["line"] for r in A.extract_lines(archives).orderBy("line_index").collect()] == ["café", None, "end"]
 
 
 def test_arrival_notifications(spark, duck, tables_dir):

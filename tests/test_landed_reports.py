@@ -7,7 +7,7 @@ import pytest
 
 from ironledger import schema as S
 from ironledger.jobs import landed_reports as J
-from ironledger.sources.csv_records import parsed_records
+from ironledger.sources.csv_records import parsed_headers, parsed_records
 from tests import brute_csv as B
 
 
@@ -30,6 +30,16 @@ def test_header_check(spark, case):
     assert got == want
 
 
+def test_headers_over_several_lines(spark):
+    # Invented files: a quoted name with a line break, an unclosed quote, a later first index.
+    rows = [("a", 0, 'x,"y'), ("a", 1, 'z",w'), ("a", 2, "1,2,3"), ("b", 0, 'x,"y'), ("b", 1, "1,2"), ("c", 5, "x,y"), ("c", 5, "x,y"), ("c", 6, "1,2")]
+    lines = spark.createDataFrame(rows, "file_path string, line_index long, line string")
+    headers = parsed_headers(lines)
+    assert {r["file_path"]: r["fields"] for r in headers.collect()} == {
+        r["file_path"]: r["fields"] for r in parsed_records(lines).where("record_number = 1").collect()}
+    assert {r["file_path"]: r["field_count"] for r in headers.collect()} == {"a": 3, "b": 2, "c": 2}
+
+
 def test_record_line_numbers(spark, case):
     tables_dir, per_file = case
     got = sorted(tuple(r) for r in J.record_line_numbers(spark, tables_dir).collect())
