@@ -13,7 +13,7 @@ from ironledger.llm.bag_signatures import bag_signatures, band_hashes, sketches
 from ironledger.llm.batches import flat_bytes, list_column, slices
 from ironledger.llm.links import EDGE, bucket_links, components, edge_batch, facing, in_blocks, spanning_links, whole_groups
 from ironledger.llm.shingles import counted, mix, shingle_hashes
-from ironledger.llm.stages import Stages
+from ironledger.llm.stages import FILTER_JOINS, Stages
 
 SIMILARITY = 0.8
 BAND_ROWS = 6
@@ -102,8 +102,10 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     groups = components(stages, candidates, "candidates")
     sized = stages.put(groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
                        .join(signed.select("id", "code1", "code2").dropDuplicates(["id"]), "id"), "candidate_groups")
-    compared = in_blocks(sized.join(texts, "id"), ["component"], "members", size=256)
-    linked = components(stages, compared.mapInArrow(_verified, EDGE), "links")
+    # Every group has two members or more; saying so lets Spark keep the texts of all other documents in place.
+    compared = in_blocks(sized.where("members > 1").join(texts, "id"), ["component"], "members", size=256)
+    similar = stages.put(compared.mapInArrow(_verified, EDGE), "similar", FILTER_JOINS)
+    linked = components(stages, similar, "links")
     named = stages.put(first_of.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
                        .select(*content, F.coalesce("component", "first_id").alias("group_id")), "groups")
     stages.drop_all_but("signatures", "groups")

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironledger.session import new_work_dir
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOOM = "spark.sql.optimizer.runtime.bloomFilter"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+#: Before a join moves wide rows, Spark drops those whose key a filtered table surely lacks.
+#: The filter takes 4 MB whatever the table; it stops to help where that table has over a gigabyte.
+FILTER_JOINS = {f"{_BLOOM}.applicationSideScanSizeThreshold": "0", f"{_BLOOM}.creationSideThreshold": "1g",
+                f"{_BLOOM}.expectedNumItems": "4000000", f"{_BLOOM}.numBits": str(1 << 25)}
 
 
 class Stages:
@@ -23,15 +28,19 @@ class Stages:
         self.root = new_work_dir(spark, label)
         self._written: dict[str, str] = {}
 
-    def put(self, df: DataFrame, name: str) -> DataFrame:
+    def put(self, df: DataFrame, name: str, settings: dict[str, str] | None = None) -> DataFrame:
+        """Writes one table; ``settings`` hold for this write alone."""
         path = os.path.join(self.root, name)
+        settings = FREE_SHUFFLES | (settings or {})
         conf = self.spark.conf
-        before = conf.get(FREE_SHUFFLES, "false")
-        conf.set(FREE_SHUFFLES, "true")
+        before = {key: conf.get(key) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
         try:
             df.write.parquet(path)
         finally:
-            conf.set(FREE_SHUFFLES, before)
+            for key, value in before.items():
+                conf.set(key, value)
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
