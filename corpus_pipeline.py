@@ -27,11 +27,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that occur more than once, and documents that consist of nothing else.
+    """Cuts passages of over 50 words that occur more than once, and documents that consist of nothing else.
 
-    Where a cut splits a character, its other bytes go too. A null text becomes an empty one."""
+    Passages of 400 bytes count however few their words are, as some scripts do
+    without spaces; those under 150 bytes are too short to be looked for. Where a
+    cut splits a character, its other bytes go too. A null text becomes an empty one."""
     whole = F.col("kept").cast("string")
-    cut = without_repeated_passages(docs).where("n_bytes = 0 or length(kept) > 0").select(
+    cut = without_repeated_passages(docs, length=150, gram=64, least_words=51).where("n_bytes = 0 or length(kept) > 0").select(
         "doc_id", F.size("removed").alias("cuts"),
         F.when(F.size("removed") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", "")).alias("text"))
     return docs.select("doc_id", "lang", "source", "n_chars").join(cut, "doc_id").select(

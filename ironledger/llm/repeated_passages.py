@@ -193,22 +193,24 @@ def joined_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "raw"):
-        kept, removed = [], []
-        for text, spans in zip(batch.column("raw").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            gone = joined_spans(spans or [])
-            edges = [0, *(x for span in gone for x in span), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if gone else text)
-            removed.append([{"start": a, "stop": b} for a, b in gone])
-        yield pa.record_batch([batch.column("id"), pa.array([len(t) for t in batch.column("raw").to_pylist()], pa.int64()),
-                               pa.array(kept, pa.binary()),
-                               pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))],
-                              names=["id", "n_bytes", "kept", "removed"])
+def _cut(least_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "raw"):
+            kept, removed = [], []
+            for text, spans in zip(batch.column("raw").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                gone = [(a, b) for a, b in joined_spans(spans or []) if b - a >= LENGTH or len(text[a:b].split()) >= least_words]
+                edges = [0, *(x for span in gone for x in span), len(text)]
+                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if gone else text)
+                removed.append([{"start": a, "stop": b} for a, b in gone])
+            yield pa.record_batch([batch.column("id"), pa.array([len(t) for t in batch.column("raw").to_pylist()], pa.int64()),
+                                   pa.array(kept, pa.binary()),
+                                   pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))],
+                                  names=["id", "n_bytes", "kept", "removed"])
+    return run
 
 
 def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                              length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+                              length: int = LENGTH, gram: int = GRAM, least_words: int = 0) -> DataFrame:
     """Removes each byte covered by a ``length``-byte string that starts anywhere else in the corpus too.
 
     Texts are taken as UTF-8 bytes, null as empty; a match never spans two
@@ -218,6 +220,9 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
     character) and ``removed`` (maximal spans of removed bytes, in order). Ids
     must be unique; other columns are ignored.
 
+    With ``least_words``, maximal spans of under 400 bytes stay if they have
+    fewer words than that, split at white space.
+
     Tasks sort the suffixes at their anchors and exchange them front-coded, by
     gram; equal contexts travel once per run with their number, so a passage
     that a third of all documents share is no hot spot."""
@@ -242,5 +247,5 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
     spans = stages.put(spans, "spans")
     stages.drop_all_but("spans")
     return (texts.join(spans, "id", "left").select("id", raw, "spans")
-            .mapInArrow(_cut, "id long, n_bytes long, kept binary, removed array<struct<start: long, stop: long>>")
+            .mapInArrow(_cut(least_words), "id long, n_bytes long, kept binary, removed array<struct<start: long, stop: long>>")
             .withColumnRenamed("id", id_column))

@@ -28,5 +28,21 @@ def test_stages(spark, tables_dir, tokenizers_dir):
     assert cut[0].text == fresh[0]
 
 
+def invented(spark, rows):
+    """A table of documents made up for the tests, from (doc_id, text, lang)."""
+    return spark.createDataFrame([(i, t, lang, "test", len(t or "")) for i, t, lang in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_shared_passages_of_over_50_words_are_cut(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=n)) for n in (2, 3, 4) for _ in range(80)]
+    long, short, *own = (" ".join(rng.choices(words, k=k)) for k in (51, 45, 80, 80, 80, 80))
+    assert 150 < len(short) < len(long) < 250
+    docs = invented(spark, [(0, f"{own[0]} {long}", "en"), (1, f"{long} {own[1]}", "en"), (2, f"{own[2]} {short}", "en"), (3, f"{short} {own[3]}", "en")])
+    cut = {r.doc_id: r.text.strip() for r in corpus_pipeline.without_shared_passages(spark, docs, "").collect()}
+    assert cut == {0: own[0], 1: own[1], 2: f"{own[2]} {short}", 3: f"{short} {own[3]}"}
+
+
 def test_run_writes_every_stage(spark, small_tables_dir, tokenizers_dir):
     assert corpus_pipeline.run(spark, small_tables_dir).where("length > 0").count() > 0
