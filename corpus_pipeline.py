@@ -21,9 +21,22 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
             .select("doc_id", "text", "lang", "source", "n_chars"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``key``: the doc_id or, where that is null, a number of 2**62 or more made from the text."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), from_text))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return docs.join(near_duplicate_documents(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keeps one document of each group of near duplicates.
+
+    Rows of a repeated doc_id are one document, of which the row with the last
+    text in order stays. Rows without a doc_id are documents of their own, and
+    give way to near duplicates that have one."""
+    keyed = _keyed(docs)
+    kept = near_duplicate_documents(keyed, "key").where("kept").select("key")
+    return (keyed.join(kept, "key", "left_semi").groupBy("key").agg(F.max(F.struct(*docs.columns)).alias("row"))
+            .select("row.*"))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +46,11 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     without spaces; those under 150 bytes are too short to be looked for. Where a
     cut splits a character, its other bytes go too. A null text becomes an empty one."""
     whole = F.col("kept").cast("string")
-    cut = without_repeated_passages(docs, length=150, gram=64, least_words=51).where("n_bytes = 0 or length(kept) > 0").select(
-        "doc_id", F.size("removed").alias("cuts"),
+    keyed = _keyed(docs)
+    cut = without_repeated_passages(keyed, "key", length=150, gram=64, least_words=51).where("n_bytes = 0 or length(kept) > 0").select(
+        "key", F.size("removed").alias("cuts"),
         F.when(F.size("removed") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", "")).alias("text"))
-    return docs.select("doc_id", "lang", "source", "n_chars").join(cut, "doc_id").select(
+    return keyed.select("key", "doc_id", "lang", "source", "n_chars").join(cut, "key").select(
         "doc_id", "text", "lang", "source", F.when(F.col("cuts") == 0, F.col("n_chars")).otherwise(F.length("text")).alias("n_chars"))
 
 

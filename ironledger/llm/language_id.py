@@ -23,13 +23,13 @@ def learned_languages(labelled: DataFrame, id_column: str = "doc_id", text_colum
     """Trains the classifier on a bounded sample of labelled documents.
 
     Takes about ``per_language`` documents for each of the ``most_languages``
-    most frequent labels, picked by a hash of their id, and ``excerpts`` windows
+    most frequent labels, picked by a hash of their id (of their text if that is null), and ``excerpts`` windows
     of each, spread over its text. Rows without a label or letters are left
     out; None if nothing is left."""
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                            F.col(label_column).cast("string").alias("label")).where("label is not null and text rlike '\\\\p{L}'")
     sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_languages)
-    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chance = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     span = F.greatest(F.length("text") - WINDOW, F.lit(0))
     cuts = F.array(*(F.substring("text", (span * k / max(1, excerpts - 1)).cast("int") + 1, F.lit(WINDOW)) for k in range(excerpts)))
     picked = (rows.join(F.broadcast(sizes), "label").where(chance * F.col("count") < per_language)

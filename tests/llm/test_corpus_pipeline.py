@@ -44,5 +44,21 @@ def test_shared_passages_of_over_50_words_are_cut(spark):
     assert cut == {0: own[0], 1: own[1], 2: f"{own[2]} {short}", 3: f"{short} {own[3]}"}
 
 
+def test_repeated_rows_and_null_ids_pass_all_stages(spark, tokenizers_dir):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=n)) for n in (4, 5, 6) for _ in range(80)]
+    texts = [" ".join(rng.choices(words, k=120)) for _ in range(5)]
+    passage = " ".join(rng.choices(words, k=60))
+    rows = [(1, texts[0], "en"), (1, texts[0], "en"), (2, texts[1], "en"), (None, texts[2], "en"), (None, texts[2], "en"),
+            (None, f"{texts[3]} {passage}", "en"), (3, f"{passage} {texts[4]}", "en"), (None, texts[1] + " end", "en")]
+    state = invented(spark, rows)
+    for name, stage in corpus_pipeline.STAGES:
+        state = stage(spark, state, "")
+        if name == "repeated_passages":
+            left = sorted((r.doc_id or 0, r.text.strip()) for r in state.collect())
+            assert left == sorted([(1, texts[0]), (2, texts[1]), (0, texts[2]), (0, texts[3]), (3, texts[4])])
+    assert sorted(r.doc_id or 0 for r in state.where("start = 0").collect()) == [0, 0, 1, 2, 3]
+
+
 def test_run_writes_every_stage(spark, small_tables_dir, tokenizers_dir):
     assert corpus_pipeline.run(spark, small_tables_dir).where("length > 0").count() > 0
