@@ -15,10 +15,16 @@ from ironledger.llm.stages import Stages
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in an identifiable language, and labels those that had no label."""
-    found = identified_languages(docs, learned_languages(docs), [c for c in docs.columns if c not in ("lang_pred", "score")])
-    return (found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-            .select("doc_id", "text", "lang", "source", "n_chars"))
+    """Keeps documents that have letters, and labels those that had no label.
+
+    Where no document with letters has a label, nothing can be learned, and
+    lang stays null."""
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    network = learned_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(columns)
+    found = identified_languages(docs, network, [c for c in docs.columns if c not in ("lang_pred", "score")])
+    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

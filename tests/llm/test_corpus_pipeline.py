@@ -60,5 +60,10 @@ def test_repeated_rows_and_null_ids_pass_all_stages(spark, tokenizers_dir):
     assert sorted(r.doc_id or 0 for r in state.where("start = 0").collect()) == [0, 0, 1, 2, 3]
 
 
+def test_documents_stay_where_no_language_is_labelled(spark):
+    docs = invented(spark, [(1, "some words", None), (2, "漢字", None), (3, "12 !?", None), (4, None, None), (5, "34", "en")])
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [(1, None), (2, None)]
+
+
 def test_run_writes_every_stage(spark, small_tables_dir, tokenizers_dir):
     assert corpus_pipeline.run(spark, small_tables_dir).where("length > 0").count() > 0
