@@ -19,23 +19,26 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 def learned_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
-                      per_language: int = 1000, excerpts: int = 4, most_languages: int = 200) -> ByteNetwork | None:
+                      per_language: int = 1000, excerpts: int = 4, most_documents: int = 200_000) -> ByteNetwork | None:
     """Trains the classifier on a bounded sample of labelled documents.
 
-    Takes about ``per_language`` documents for each of the ``most_languages``
-    most frequent labels, picked by a hash of their id (of their text if that is null), and ``excerpts`` windows
-    of each, spread over its text. Rows without a label or letters are left
-    out; None if nothing is left."""
+    Takes about ``per_language`` documents for each label, or fewer where all
+    labels would give over ``most_documents``, but one at least. They are picked
+    by a hash of their id, or of their text if that is null, and give
+    ``excerpts`` windows each, spread over the text. Repeated rows count once.
+    Rows without a label or letters are left out; None if nothing is left."""
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                            F.col(label_column).cast("string").alias("label")).where("label is not null and text rlike '\\\\p{L}'")
-    sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_languages)
     chance = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("count"), F.min(chance).alias("least")).toArrow()
+    if not sizes.num_rows:
+        return None
+    share = min(per_language, most_documents / sizes.num_rows)
     span = F.greatest(F.length("text") - WINDOW, F.lit(0))
     cuts = F.array(*(F.substring("text", (span * k / max(1, excerpts - 1)).cast("int") + 1, F.lit(WINDOW)) for k in range(excerpts)))
-    picked = (rows.join(F.broadcast(sizes), "label").where(chance * F.col("count") < per_language)
-              .select("id", "label", F.explode(F.array_distinct(cuts)).alias("cut")).toArrow().sort_by([("id", "ascending"), ("cut", "ascending")]))
-    if not picked.num_rows:
-        return None
+    picked = (rows.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "label")
+              .where((chance * F.col("count") < share) | (chance == F.col("least")))
+              .select("id", "label", F.explode(F.array_distinct(cuts)).alias("cut")).distinct().toArrow().sort_by([("id", "ascending"), ("cut", "ascending")]))
     raw, offsets = flat_bytes(picked.column("cut").combine_chunks())
     windows, count = text_windows(raw, offsets)
     first = np.cumsum(count) - count

@@ -88,3 +88,10 @@ def test_texts_without_letters_are_unknown(documents_of):
     found = {r.doc_id: r for r in identified_languages(table, learned_languages(table), ["doc_id"]).collect()}
     assert [found[n].lang_pred for n in range(63)] == [*labels[:60], "und", "und", "und"]
     assert identified_languages(table, learned_languages(table.limit(0)), ["doc_id"]).where("lang_pred <> 'und'").count() == 0
+
+
+def test_every_language_is_learned(documents_of):
+    labels = [f"l{n}" for n in range(230) for _ in range(1 + n % 3)]
+    table = documents_of([f"{x} word" for x in labels], lang=labels)
+    assert set(learned_languages(table).labels) == set(labels)
+    assert set(learned_languages(table, most_documents=20).labels) == set(labels)
