@@ -17,9 +17,10 @@ from ironledger.llm.top_scores import finite_vectors, matrix
 
 COSINE = 0.9
 BITS = 128
-#: Vectors at the threshold differ in 18 of 128 bits, give or take 4, and unrelated ones in 64.
-RADIUS = 34
 TABLE_BITS = 16
+MOST_TABLES = 192
+#: Of sample pairs at the threshold, this share has to meet in a bucket.
+FOUND = 0.98
 
 
 def balanced_rotations(sample: np.ndarray, bits: int = BITS, turns: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -42,23 +43,58 @@ def balanced_rotations(sample: np.ndarray, bits: int = BITS, turns: int = 40, se
     return centre, np.concatenate(parts, axis=1)[:, :bits]
 
 
-def _coded(centre: np.ndarray, projection: np.ndarray):
-    """Adds codes and, for each part of a code, the buckets of that part with one bit left out."""
-    tables = BITS // TABLE_BITS
-    masks = np.uint64(2**TABLE_BITS - 1) ^ (np.uint64(1) << np.arange(TABLE_BITS, dtype=np.uint64))
-    names = mix(np.arange(1, tables * TABLE_BITS + 1, dtype=np.uint64)).reshape(tables, TABLE_BITS)
+def pairs_at(least: float, sample: np.ndarray, count: int = 2000, seed: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors of the sample, others at cosine ``least`` to them, and which of those lie towards another of the sample."""
+    random = np.random.default_rng(seed)
+    one = sample[random.integers(len(sample), size=count)]
+    inside = np.arange(count) % 2 == 0
+    away = np.where(inside[:, None], sample[random.integers(len(sample), size=count)], random.normal(size=one.shape))
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    size = np.linalg.norm(away, axis=1)
+    some = size > 1e-6
+    return one[some], least * one[some] + np.sqrt(1 - least * least) * away[some] / size[some, None], inside[some]
+
+
+def learned_tables(sample: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, int]:
+    """(centre, projection to codes, projection to buckets, bits per bucket, radius) that find pairs at cosine ``least``.
+
+    Centring widens angles where vectors share a direction, so the number and
+    width of the tables and the radius follow from how pairs at the threshold
+    differ in this sample. Buckets are as narrow as ``MOST_TABLES`` allow."""
+    one, other, inside = pairs_at(least, sample)
+    centre, codes = balanced_rotations(sample)
+
+    def same(projection: np.ndarray) -> np.ndarray:
+        return ((one - centre) @ projection >= 0) == ((other - centre) @ projection >= 0)
+
+    radius = int(np.quantile((~same(codes)).sum(axis=1), 0.995)) if len(one) else BITS
+    for width in range(TABLE_BITS, 0, -1):
+        projection = balanced_rotations(sample, MOST_TABLES * width, turns=0)[1]
+        met = np.logical_or.accumulate(same(projection).reshape(-1, MOST_TABLES, width).all(axis=2), axis=1)
+        share = np.min([met[kind].mean(axis=0) for kind in (inside, ~inside) if kind.any()] or [np.ones(MOST_TABLES)], axis=0)
+        if share[-1] >= FOUND:
+            break
+    tables = min(MOST_TABLES, int(np.count_nonzero(share < FOUND)) + 1)
+    return centre, codes, projection[:, :tables * width], width, radius
+
+
+def _coded(centre: np.ndarray, codes: np.ndarray, projection: np.ndarray, width: int):
+    """Adds codes, and a bucket for each table."""
+    tables = projection.shape[1] // width
+    names = mix(np.arange(1, tables + 1, dtype=np.uint64))
+    places = 2.0 ** np.arange(width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            packed = np.packbits((matrix(batch.column("vector")) - centre) @ projection >= 0, axis=1)
-            parts = packed.view(np.uint16).astype(np.uint64)
-            buckets = mix((parts[:, :, None] & masks) ^ names).reshape(len(parts), -1)
-            words = packed.view(np.int64)
-            yield pa.record_batch([
-                batch.column("id"), list_column(pa.array(buckets.reshape(-1).view(np.int64)), np.arange(len(parts) + 1) * buckets.shape[1]),
-                pa.array(words[:, 0].copy()), pa.array(words[:, 1].copy())], names=["id", "buckets", "code1", "code2"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                vectors = matrix(batch.column("vector")) - centre
+                words = np.packbits(vectors @ codes >= 0, axis=1).view(np.int64)
+                parts = ((vectors @ projection >= 0).reshape(-1, tables, width) @ places).astype(np.uint64)
+                buckets = mix(parts ^ names)
+                yield pa.record_batch([
+                    batch.column("id"), list_column(pa.array(buckets.reshape(-1).view(np.int64)), np.arange(len(parts) + 1) * tables),
+                    pa.array(words[:, 0].copy()), pa.array(words[:, 1].copy())], names=["id", "buckets", "code1", "code2"])
     return run
 
 
@@ -90,7 +126,7 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector_co
 
     The code is learned from at most ``sample_rows`` vectors, picked by a hash
     of their id, and then indexes all of them. Vectors become candidates where
-    a 16-bit part of their codes differs in one bit at most; groups of
+    they share a bucket of one of the tables and have close codes; groups of
     candidates are compared in full, in blocks, and only counts and enough
     links to hold a group together leave a task."""
     stages = Stages(rows.sparkSession, "near-dup-vectors")
@@ -105,9 +141,10 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector_co
     if sample.num_rows < 2:
         return plain.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    coded = stages.put(unit.mapInArrow(_coded(*balanced_rotations(matrix(sample["vector"]))),
+    *learned, radius = learned_tables(matrix(sample["vector"]), least)
+    coded = stages.put(unit.mapInArrow(_coded(*learned),
                                        "id long, buckets array<long>, code1 long, code2 long"), "codes")
-    candidates = bucket_links(stages, coded.select(F.explode("buckets").alias("bucket"), "id", "code1", "code2"), RADIUS)
+    candidates = bucket_links(stages, coded.select(F.explode("buckets").alias("bucket"), "id", "code1", "code2"), radius)
     groups = components(stages, candidates, "candidates")
     sized = stages.put(groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component"), "groups")
     compared = stages.put(in_blocks(sized.join(unit, "id"), ["component"], "members")

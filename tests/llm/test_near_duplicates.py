@@ -107,6 +107,20 @@ def test_recall_over_all_embeddings(spark, tables_dir):
     assert all(found[r.vec_id] <= count[n] for n, r in enumerate(rows))
 
 
+def test_recall_where_vectors_share_a_direction(spark):
+    rng = np.random.default_rng(4)
+    one, away = rng.normal(size=(2, 1500, 63))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    near = 1 - 0.0995 / 0.36  # a cosine of 0.9005 once the common part is added
+    rows = np.concatenate([one, near * one + np.sqrt(1 - near * near) * away])
+    vectors = np.column_stack([np.full(len(rows), 0.8), 0.6 * rows]).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    count, _ = by_pairs(vectors)
+    assert sum(r.n_links for r in near_duplicate_vectors(table).collect()) >= 0.95 * sum(count.values()) > 2800
+
+
 def test_few_vectors(spark):
     shape = "vec_id long, embedding array<float>"
     assert near_duplicate_vectors(spark.createDataFrame([], shape)).count() == 0
