@@ -16,14 +16,15 @@ def complete_conversations(turns: DataFrame, id_column: str = "conv_id", turn_co
     its text and a line break. Turns follow their number; those of equal number
     follow role and text, and exact repeats of a turn count once. A null text is
     empty, a null role ``unknown``. Conversations that are equal throughout are
-    all kept, as neither is longer. Other columns are ignored.
+    all kept, as neither is longer. Turns with a null id form one conversation. Other columns are ignored.
 
     Each turn gets a hash of all turns up to it, as a running total over the
     hashes of (position, turn). A conversation whose last total is also an
     inner total of another one is its prefix. Only these hashes are compared;
     texts move once, for the conversations that remain."""
     stages = Stages(turns.sparkSession, "chat-snapshots")
-    said = turns.select(F.col(id_column).alias("id"), F.col(turn_column).alias("turn"),
+    # Within a struct, null ids equal each other in joins too.
+    said = turns.select(F.struct(F.col(id_column).alias("value")).alias("id"), F.col(turn_column).alias("turn"),
                         F.coalesce(F.col(role_column).cast("string"), F.lit("unknown")).alias("role"),
                         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     order = Window.partitionBy("id").orderBy("turn", "h1", "h2")
@@ -40,6 +41,6 @@ def complete_conversations(turns: DataFrame, id_column: str = "conv_id", turn_co
     longest = stages.put(prefixes.where("last").join(inner, ["position", "p1", "p2"], "left_anti").select("id"), "longest")
     return (said.join(longest, "id", "left_semi")
             .groupBy("id").agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("turn", "role", "text")))).alias("turns"))
-            .select(F.col("id").alias(id_column), F.size("turns").alias("n_turns"),
+            .select(F.col("id.value").alias(id_column), F.size("turns").alias("n_turns"),
                     F.array_join(F.transform("turns", lambda t: F.concat(
                         F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n"))), "").alias("text")))

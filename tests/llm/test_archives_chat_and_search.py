@@ -41,6 +41,13 @@ def test_conversations_that_begin_longer_ones_go(spark):
     assert complete_conversations(table.limit(0)).count() == 0
 
 
+def test_turns_without_an_id_are_one_conversation(spark):
+    # Chat turns made up for the test.
+    turns = [(None, 0, "user", "hi"), (None, 1, "bot", "yes"), (1, 0, "user", "hi"), (2, 0, "user", "no")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    assert {r.conv_id: r.n_turns for r in complete_conversations(table).collect()} == {None: 2, 2: 1}
+
+
 def by_sorting(ids, vectors, queries, k):
     out = []
     for query in queries:
