@@ -22,7 +22,7 @@ import uuid
 from datetime import datetime, timezone
 
 REPORT_MODULES = ["snapshot_reports", "validation_reports", "log_reports", "landed_reports",
-                  "profile_reports", "ingest_reports", "cleanse_jobs", "stream_jobs"]
+                  "profile_reports", "ingest_reports", "cleanse_jobs", "stream_jobs", "history_reports", "operations"]
 
 
 def find_report(name: str):

@@ -15,10 +15,11 @@ from ironledger.operators import notices as N
 from ironledger.operators.events import ntz, process_entries
 from ironledger.plans import ingest as I
 from ironledger.plans.cleanse import run_reported
+from ironledger.plans.outbox import Outbox, folder_sink
 from ironledger.plans.store import CleansedStore, Run
 from ironledger.session import new_work_dir
 from ironledger.sources import archives as A
-from ironledger.sources.raw import read_raw_csv
+from ironledger.sources.raw import listed_files, read_raw_csv
 from ironledger.sources.tables import read_table
 
 # Ingest run time (UTC) and producer of the archive reports.
@@ -43,14 +44,16 @@ def archive_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_csv_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each archive's first CSV member as numbered text lines, text unchanged."""
-    return A.extract_lines(source_archives(spark, tables_dir))
+    """Each archive's first CSV member as numbered text lines, text unchanged.
+    Archives without one are written to a table of errors and logged."""
+    archives = source_archives(spark, tables_dir)
+    I.report_without_csv(A.with_member(archives), os.path.join(new_work_dir(spark, "extract"), "errors"))
+    return A.extract_lines(archives)
 
 
 def archives_without_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives holding no CSV member: the extract's errors."""
-    return (A.with_member(source_archives(spark, tables_dir))
-            .where(F.col("member").isNull()).select("path", "md5"))
+    return I.report_without_csv(A.with_member(source_archives(spark, tables_dir)), os.path.join(new_work_dir(spark, "extract"), "errors"))
 
 
 def landing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +127,9 @@ def inbox_to_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(CLEANSE_CONSUMER, CLEANSE_CONSUMER, "daily-load", INGEST_AT)
     store.append_process_entries(process_entries(ingest_log(spark, tables_dir), CLEANSE_CONSUMER, "earlier", INGEST_AT))
     if outcome.where("event_id is not null").limit(1).count():
-        raw = read_raw_csv(spark, os.path.join(work, "landing", S.LANDING_DATASET), multiline=True)
-        summary = run_reported(store, log.read(), raw, run, CLEANSE_CONSUMER)
+        landing = os.path.join(work, "landing", S.LANDING_DATASET)
+        summary = run_reported(store, log.read(), read_raw_csv(spark, landing, multiline=True), run, CLEANSE_CONSUMER,
+                               landed=listed_files(spark, landing))
         if summary.error:
             raise RuntimeError(summary.error)
     return (store.row_events().withColumnRenamed("first_event_id", "event_id")
@@ -134,9 +138,16 @@ def inbox_to_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One notification line per new landed results file, from storage notices."""
-    notices = read_table(spark, tables_dir, "object_notices")
-    return N.arrival_notifications(notices, LANDING_BUCKET, RESULTS_PREFIX)
+    """Sends one notification line per new landed results file, found in storage
+    notices, and returns what the channel received. Posting them again sends nothing."""
+    work = new_work_dir(spark, "arrivals")
+    channel = os.path.join(work, "channel")
+    found = N.arrival_notifications(read_table(spark, tables_dir, "object_notices"), LANDING_BUCKET, RESULTS_PREFIX)
+    Outbox(spark, os.path.join(work, "outbox"), folder_sink(channel)).post(found.withColumnRenamed("notice_id", "key"))
+    columns = "notice_id string, event_time string, bucket string, object_key string, message string"
+    if found.isEmpty():
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(channel).withColumnRenamed("key", "notice_id").select(*found.columns)
 
 
 ARRIVAL_NOTIFICATIONS_SQL = f"""

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from ironledger.jobs.snapshot_reports import HASH_SQL, raw_table
 from ironledger.operators import events as E
 from ironledger.operators import loads as L
+from ironledger.plans import cleanse as P
+from ironledger.plans.store import CleansedStore, Run
+from ironledger.session import new_work_dir
 from ironledger.sources.tables import read_table
 
 # The consumer whose progress the cleanse reports track.
@@ -92,8 +95,12 @@ PAYLOAD_LOCATIONS_SQL = f"SELECT event_id, coalesce({FILE_SQL}, 'invalid') AS fi
 
 
 def invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events naming no landed file."""
-    return E.invalid_events(ingest_log(spark, tables_dir))
+    """Events naming no landed file, once the cleanse has recorded them as processed."""
+    store = CleansedStore(spark, new_work_dir(spark, "invalid-events"))
+    invalid = E.invalid_events(ingest_log(spark, tables_dir))
+    run = Run(CLEANSE_CONSUMER, CLEANSE_CONSUMER, "invalid-events", FRESHNESS_AT)
+    P.cleanse_events(store, raw_table(spark, tables_dir), invalid.select("event_id", F.lit(None).cast("string").alias("file")), run, CLEANSE_CONSUMER)
+    return invalid.join(store.process_log().select("event_id"), "event_id", "left_semi")
 
 
 INVALID_EVENTS_SQL = f"SELECT event_id, event_producer, event_type FROM ingest_log WHERE ({FILE_SQL}) IS NULL"

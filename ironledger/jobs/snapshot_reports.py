@@ -8,12 +8,16 @@ the test suite compares the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironledger import schema as S
 from ironledger.functions import rules as R
 from ironledger.operators import snapshots as O
+from ironledger.plans.warehouse import register_partitioned
+from ironledger.session import new_work_dir
 from ironledger.sources.raw import month_partition
 from ironledger.sources.tables import read_table
 
@@ -100,8 +104,13 @@ DUPLICATE_ROWS_SQL = (
 
 
 def raw_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed partitions and files, each with row and distinct-row counts."""
-    return O.partitions(raw_table(spark, tables_dir))
+    """Landed partitions and files, each with row and distinct-row counts, read
+    from a table whose partitions were discovered on storage."""
+    root = new_work_dir(spark, "raw-partitions")
+    raw_table(spark, tables_dir).write.partitionBy(*S.PARTITION_COLUMNS).parquet(root)
+    table = os.path.basename(root).replace("-", "_")
+    register_partitioned(spark, table, [*S.RAW_COLUMNS, "source_file"], S.PARTITION_COLUMNS, root)
+    return O.partitions(spark.table(table))
 
 
 RAW_PARTITIONS_SQL = (
@@ -232,7 +241,6 @@ def rebuild_cleansed_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame
 
     from ironledger.plans.cleanse import rebuild_from_raw
     from ironledger.plans.store import CleansedStore, Run
-    from ironledger.session import new_work_dir
 
     store = CleansedStore(spark, new_work_dir(spark, "rebuild"))
     return rebuild_from_raw(store, raw_table(spark, tables_dir),

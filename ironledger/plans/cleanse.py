@@ -12,9 +12,12 @@ and then, set-wise rather than file by file:
   4. records every pending event, with or without a file, in the process
      log, which advances the mark.
 
-A run fails before it writes anything if a pending event's file has no rows:
-its rows may not be there yet, and taking it for an empty snapshot would flag
-the whole table as deleted. Only counters reach the driver. A rerun after a
+A run fails before it writes anything if a pending event's file is absent: its
+rows may not be there yet, and taking it for an empty snapshot would flag the
+whole table as deleted. A listing of the landed files tells an absent file from
+one that holds only a header, which is an empty snapshot; without a listing, a
+file without rows counts as absent. One run works at a time; others are refused.
+Only counters reach the driver. A rerun after a
 failure at any step repeats nothing: the append is an anti join against stored
 hashes, the flags are recomputed whole, and process rows are keyed by
 process_id.
@@ -23,6 +26,7 @@ process_id.
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,6 +37,7 @@ from ironledger import schema as S
 from ironledger.operators import cleanse as C
 from ironledger.operators.events import NO_EVENT, event_files, process_entries
 from ironledger.operators.snapshots import hashed
+from ironledger.plans.outbox import Sink
 from ironledger.plans.store import CleansedStore, Run
 
 _log = logging.getLogger("ironledger.cleanse")
@@ -47,7 +52,7 @@ class EmptyIngestLog(RuntimeError):
 
 
 class MissingFile(RuntimeError):
-    """A pending event names a file that the raw table has no rows of."""
+    """A pending event names a file that is not there."""
 
 
 @dataclass
@@ -58,6 +63,13 @@ class RunSummary:
     rows_added: int
     error: str | None = None
 
+    @property
+    def message(self) -> str:
+        """The run in a sentence, for its report."""
+        if self.status == STATUS_NO_NEW_EVENTS:
+            return "No new events to process."
+        return f"{self.files_processed} files processed and {self.rows_added} rows added to cleansed.meet_results"
+
     def to_df(self, spark) -> DataFrame:
         return spark.createDataFrame(
             [(self.status, self.events_processed, self.files_processed, self.rows_added)],
@@ -94,9 +106,40 @@ def rows_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
     return raw.join(keyed, ["source_file", *dates])
 
 
+def credited_rows(store: CleansedStore, batch: DataFrame) -> DataFrame:
+    """One row per content of ``batch`` with ``first_event_id``, the lowest of its event ids."""
+    return C.candidate_rows(batch, "event_id", store.spec).withColumnRenamed("event_id", "first_event_id")
+
+
+def _stored_form(store: CleansedStore, rows: DataFrame, run: Run) -> DataFrame:
+    spec = store.spec
+    return C.with_audit(C.to_cleansed_names(rows, spec), run.job_name, run.job_id, run.job_run_id, run.now,
+                        spec.source_system, spec.source_table)
+
+
+def append_by_event(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run) -> None:
+    """Loads every event into an empty store with one append per event, as runs that follow each arrival do.
+
+    Contents are credited to events once, in a table of the run; the rows of each
+    event are then appended in order, and flags set against the last file."""
+    files = event_files(ingest_log).where("file is not null").select("event_id", F.col("file").alias("source_file"))
+    staged = os.path.join(store.root, "staged", run.job_run_id)
+    _stored_form(store, credited_rows(store, rows_of_files(raw, files)), run).write.parquet(staged)
+    rows = store.spark.read.parquet(staged)
+    with store.writing():
+        events = [r[0] for r in files.select("event_id").orderBy("event_id").collect()]
+        for event_id in events:
+            store.append_rows(rows.where(F.col("first_event_id") == F.lit(event_id)))
+        last = files.where(F.col("event_id") == F.lit(events[-1] if events else None)).select("source_file")
+        keep = hashed(rows_of_files(raw, last), store.spec.source_columns).select("row_hash")
+        store.replace_deleted(C.deleted_hashes(store.rows(), keep))
+
+
 def cleanse_events(store: CleansedStore, raw: DataFrame, events: DataFrame, run: Run, consumer: str,
-                   after_append: Callable[[], None] | None = None) -> RunSummary:
-    """Applies ``events`` (event_id, file) to ``store``; see the module text."""
+                   after_append: Callable[[], None] | None = None, landed: DataFrame | None = None) -> RunSummary:
+    """Applies ``events`` (event_id, file) to ``store``; see the module text.
+
+    ``landed`` lists the files that exist as ``source_file``."""
     has_file = F.col("file").isNotNull()
     totals = events.agg(F.count(F.lit(1)).alias("events"), F.count("file").alias("files"),
                         F.max(F.when(has_file, F.col("event_id"))).alias("last")).first()
@@ -107,21 +150,16 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: DataFrame, run:
         files = (events.where(has_file).groupBy(F.col("file").alias("source_file"))
                  .agg(F.min("event_id").alias("event_id")))
         batch = rows_of_files(raw, files)
-        absent = files.join(batch.select("source_file").distinct(), "source_file", "left_anti").orderBy("event_id").first()
+        there = (batch if landed is None else landed).select("source_file").distinct()
+        absent = files.join(there, "source_file", "left_anti").orderBy("event_id").first()
         if absent is not None:
-            raise MissingFile(f"event {absent['event_id']} names a file without rows: {absent['source_file']}")
-        spec = store.spec
-        candidates = (C.candidate_rows(batch, "event_id", spec)
-                      .withColumnRenamed("event_id", "first_event_id"))
-        new = C.unseen(candidates, store.rows())
-        audited = C.with_audit(C.to_cleansed_names(new, spec), run.job_name, run.job_id,
-                               run.job_run_id, run.now, spec.source_system, spec.source_table)
-        rows_added = store.append_rows(audited)
+            raise MissingFile(f"event {absent['event_id']} names a file that is not there: {absent['source_file']}")
+        rows_added = store.append_rows(_stored_form(store, C.unseen(credited_rows(store, batch), store.rows()), run))
         if after_append is not None:
             after_append()
         newest = (events.where(has_file & (F.col("event_id") == F.lit(totals["last"])))
                   .select(F.col("file").alias("source_file")).distinct())
-        keep = hashed(rows_of_files(raw, newest), spec.source_columns).select("row_hash")
+        keep = hashed(rows_of_files(raw, newest), store.spec.source_columns).select("row_hash")
         store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     store.append_process_entries(process_entries(events, consumer, run.job_run_id, run.now))
     return RunSummary(STATUS_SUCCESS, totals["events"], totals["files"], rows_added)
@@ -130,15 +168,17 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: DataFrame, run:
 def run_cleanse(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
                 consumer: str, max_events: int | None = None,
                 through_event: int | None = None,
-                after_append: Callable[[], None] | None = None) -> RunSummary:
+                after_append: Callable[[], None] | None = None, landed: DataFrame | None = None) -> RunSummary:
     """One cleanse run for ``consumer``: fails on an empty ingest log and does
     nothing when no event is pending. ``max_events`` and ``through_event``
     bound the run; ``after_append`` is called between the row append and the
-    flag rewrite (a hook for recovery drills)."""
+    flag rewrite (a hook for recovery drills); ``landed`` lists the files that
+    exist. Raises ``RunRefused`` while another run works on the store."""
     if ingest_log.select("event_id").limit(1).count() == 0:
-        raise EmptyIngestLog("the ingest log is empty")
-    hwm = consumer_hwm(store, consumer)
-    return cleanse_events(store, raw, pending(ingest_log, hwm, max_events, through_event), run, consumer, after_append)
+        raise EmptyIngestLog("The event log is empty.")
+    with store.writing():
+        hwm = consumer_hwm(store, consumer)
+        return cleanse_events(store, raw, pending(ingest_log, hwm, max_events, through_event), run, consumer, after_append, landed)
 
 
 def run_reported(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
@@ -155,6 +195,24 @@ def run_reported(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, ru
     return summary
 
 
+def run_notifying(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
+                  consumer: str, send: Sink, **options) -> RunSummary:
+    """``run_cleanse`` that sends one report (key, status, message) per run to ``send``.
+
+    The key names the consumer and the run. A failure is reported before its
+    error is raised."""
+    def report(status: str, message: str) -> None:
+        send(store.spark.createDataFrame([(f"{consumer}/{run.job_run_id}", status, message)], "key string, status string, message string"))
+
+    try:
+        summary = run_cleanse(store, ingest_log, raw, run, consumer, **options)
+    except Exception as exc:
+        report(STATUS_FAILURE, f"Job failed: {exc}")
+        raise
+    report(summary.status, summary.message)
+    return summary
+
+
 def run_until_caught_up(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run,
                         consumer: str, max_events: int | None = None) -> RunSummary:
     """Repeats runs of at most ``max_events`` until nothing is pending; a run
@@ -177,10 +235,7 @@ def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int
     spec = store.spec
     candidates = (C.candidate_rows(snapshot, spec=spec)
                   .withColumn("first_event_id", F.lit(None).cast("bigint")))
-    new = C.unseen(candidates, store.rows())
-    audited = C.with_audit(C.to_cleansed_names(new, spec), run.job_name, run.job_id,
-                           run.job_run_id, run.now, spec.source_system, spec.source_table)
-    added = store.append_rows(audited)
+    added = store.append_rows(_stored_form(store, C.unseen(candidates, store.rows()), run))
     keep = hashed(snapshot, spec.source_columns).select("row_hash")
     store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     return added
@@ -197,8 +252,6 @@ def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> DataFram
     run, and both tables and the returned report (row_hash,
     first_source_file, is_deleted) read that, so nothing is computed twice
     and neither write reads the table it replaces."""
-    import os
-
     from ironledger.operators.snapshots import numbered, snapshot_catalog
 
     spec = store.spec
@@ -210,9 +263,7 @@ def rebuild_from_raw(store: CleansedStore, raw: DataFrame, run: Run) -> DataFram
           (F.max("seq") != F.max("n_snapshots")).alias("is_deleted"))
      .write.parquet(staging))
     per_hash = store.spark.read.parquet(staging)
-    audited = C.with_audit(
-        C.to_cleansed_names(per_hash.withColumn("first_event_id", F.lit(None).cast("bigint")), spec),
-        run.job_name, run.job_id, run.job_run_id, run.now, spec.source_system, spec.source_table)
+    audited = _stored_form(store, per_hash.withColumn("first_event_id", F.lit(None).cast("bigint")), run)
     audited.select(*store.row_columns).write.insertInto(store.rows_table, overwrite=True)
     store.replace_deleted(per_hash.where("is_deleted").select("row_hash"))
     return per_hash.select("row_hash", "first_source_file", "is_deleted")

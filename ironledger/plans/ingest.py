@@ -114,6 +114,16 @@ def landed_location(root: str, prefix: Column) -> Column:
                     F.substring_index("member", "/", -1))
 
 
+def report_without_csv(members: DataFrame, path: str) -> DataFrame:
+    """Writes (path, md5) of all archives that hold no CSV member to a table of
+    errors at ``path``, logs how many there are, and returns the table."""
+    members.where("member is null").select("path", "md5").write.parquet(path)
+    errors = members.sparkSession.read.schema("path string, md5 string").parquet(path)
+    if count := errors.count():
+        _log.error("%d archive(s) hold no CSV member; they are listed in %s", count, path)
+    return errors
+
+
 def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, landing_root: str,
                run: IngestRun, work_dir: str) -> DataFrame:
     """One ingest run; returns path, md5, status, member, event_id per archive."""
@@ -135,9 +145,7 @@ def run_ingest(spark: SparkSession, archives: DataFrame, log: IngestLogTable, la
     summary = summarize(classified).first().asDict()
     _log.info("ingest run %s: %s", run.run_id, summary)
     if summary["no_csv"]:
-        some = classified.where(F.col("status") == STATUS_NO_CSV).orderBy("path").select("path").take(20)
-        _log.error("ingest run %s: %d archive(s) hold no CSV member, first: %s",
-                   run.run_id, summary["no_csv"], ", ".join(r["path"] for r in some))
+        report_without_csv(classified.where(F.col("status") == STATUS_NO_CSV), os.path.join(work_dir, "errors"))
 
     to_land = (archives.select("path", "content")
                .join(classified.where(F.col("status") == STATUS_INGESTED)

@@ -12,9 +12,14 @@ that reads them. The store therefore keeps:
              consumer; the high-water mark is derived on read.
 
 Writes go in that order, and repeating any of them changes nothing, so a
-rerun after a failure between steps repairs the store. The store assumes a
-single writer. ``CREATE TABLE IF NOT EXISTS ... LOCATION`` re-attaches the
-files when a fresh session's catalog has lost the tables.
+rerun after a failure between steps repairs the store. Writers take turns:
+each holds the store's lease (``writing``) while it works. ``CREATE TABLE IF
+NOT EXISTS ... LOCATION`` re-attaches the files when a fresh session's catalog
+has lost the tables.
+
+Every run adds a file to each bucket it has rows for. ``compact_rows`` writes
+them anew as one file per bucket in another folder and then points the table to
+it; a marker under ``cleansed/versions`` names the folder that counts.
 
 Bucket count: choose it so one bucket of ``rows`` stays near a few hundred
 MB (table size / 256 MB); the default suits small tables.
@@ -25,6 +30,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,6 +39,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ironledger import schema as S
+from ironledger.plans.shared_files import SharedFolder, single_run
 
 DEFAULT_BUCKETS = 16
 
@@ -46,8 +54,9 @@ def row_columns(spec: S.DatasetSpec = S.RESULTS) -> list[str]:
 
 
 ROW_COLUMNS = row_columns()
-PROCESS_LOG_COLUMNS = ["process_id", "event_consumer", "event_id", "current_event_hwm",
-                       "process_ts", "process_detail"]
+PROCESS_LOG_SCHEMA = ("process_id string, event_consumer string, event_id bigint, current_event_hwm bigint, "
+                      "process_ts timestamp_ntz, process_detail string")
+PROCESS_LOG_COLUMNS = [field.split()[0] for field in PROCESS_LOG_SCHEMA.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -70,25 +79,29 @@ class CleansedStore:
     """Tables of one cleansed dataset rooted at ``root`` (a shared folder)."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
-                 database: str = "default", spec: S.DatasetSpec = S.RESULTS):
+                 database: str = "default", spec: S.DatasetSpec = S.RESULTS, table: str | None = None):
         self.spark = spark
         self.root = root
         self.buckets = buckets
         self.spec = spec
         self.row_columns = row_columns(spec)
-        tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-        self.rows_table = f"{database}.cleansed_rows_{tag}"
-        self.deleted_table = f"{database}.cleansed_deleted_{tag}"
-        self.rows_path = os.path.join(root, "cleansed", "rows")
+        table = table or f"cleansed_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+        self.rows_table = f"{database}.{table}_rows"
+        self.deleted_table = f"{database}.{table}_deleted"
+        self._versions = SharedFolder(spark, os.path.join(root, "cleansed", "versions"))
+        self.rows_path = os.path.join(root, "cleansed", *(self._versions.names()[-1:] or ["rows"]))
         self.deleted_path = os.path.join(root, "cleansed", "deleted")
         self.process_log_path = os.path.join(root, "metadata", "process_log")
         self.create_tables()
 
-    def create_tables(self) -> None:
+    def _create_rows(self, table: str, path: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.rows_table} ({_row_ddl(self.spec)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} ({_row_ddl(self.spec)}) USING parquet "
             f"CLUSTERED BY (row_hash) SORTED BY (row_hash) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{self.rows_path}'")
+            f"LOCATION '{path}'")
+
+    def create_tables(self) -> None:
+        self._create_rows(self.rows_table, self.rows_path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.deleted_table} (row_hash STRING) USING parquet "
             f"CLUSTERED BY (row_hash) SORTED BY (row_hash) INTO {self.buckets} BUCKETS "
@@ -117,11 +130,9 @@ class CleansedStore:
                         F.coalesce("_deleted", F.lit(False)).alias("is_deleted")))
 
     def process_log(self) -> DataFrame:
-        schema = ("process_id string, event_consumer string, event_id bigint, "
-                  "current_event_hwm bigint, process_ts timestamp_ntz, process_detail string")
         if not self._exists(self.process_log_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.process_log_path)
+            return self.spark.createDataFrame([], PROCESS_LOG_SCHEMA)
+        return self.spark.read.schema(PROCESS_LOG_SCHEMA).parquet(self.process_log_path)
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -131,6 +142,32 @@ class CleansedStore:
 
     # --- writes -----------------------------------------------------------
 
+    def writing(self) -> AbstractContextManager[None]:
+        """To be held while changing the store; raises ``RunRefused`` while another writer does."""
+        return single_run(self.spark, os.path.join(self.root, "metadata", "writer"))
+
+    def compact_rows(self, before_switch: Callable[[], None] | None = None) -> None:
+        """Rewrites the rows as one file per bucket, without changing any.
+
+        Readers see the old files until the new ones are complete, then only those.
+        A stop before that leaves the table as it was. Files of earlier versions
+        stay for queries still reading them. ``before_switch`` is a hook for drills."""
+        with self.writing():
+            version = f"rows-{len(self._versions.names()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+            target, table = os.path.join(self.root, "cleansed", version), f"{self.rows_table}_{version[-8:]}"
+            self._create_rows(table, target)
+            try:
+                # Read as plain files: Spark drops a repartition that the table's own buckets seem to provide.
+                rows = self.spark.read.schema(self.rows().schema).parquet(self.rows_path)
+                rows.repartition(self.buckets, "row_hash").write.insertInto(table)
+                if before_switch is not None:
+                    before_switch()
+                self._versions.create(version)
+                self.spark.sql(f"ALTER TABLE {self.rows_table} SET LOCATION '{target}'")
+                self.rows_path = target
+            finally:
+                self.spark.sql(f"DROP TABLE {table}")
+
     def append_rows(self, rows: DataFrame) -> int:
         """Appends rows and returns how many were written.
 
