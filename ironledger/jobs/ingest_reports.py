@@ -14,12 +14,13 @@ from ironledger.jobs.log_reports import CLEANSE_CONSUMER
 from ironledger.operators import notices as N
 from ironledger.operators.events import ntz, process_entries
 from ironledger.plans import ingest as I
+from ironledger.plans.checked_load import load_checked
 from ironledger.plans.cleanse import run_reported
 from ironledger.plans.outbox import Outbox, folder_sink
 from ironledger.plans.store import CleansedStore, Run
 from ironledger.session import new_work_dir
 from ironledger.sources import archives as A
-from ironledger.sources.raw import listed_files, read_raw_csv
+from ironledger.sources.raw import listed_files, read_raw_records
 from ironledger.sources.tables import read_table
 
 # Ingest run time (UTC) and producer of the archive reports.
@@ -128,7 +129,7 @@ def inbox_to_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.append_process_entries(process_entries(ingest_log(spark, tables_dir), CLEANSE_CONSUMER, "earlier", INGEST_AT))
     if outcome.where("event_id is not null").limit(1).count():
         landing = os.path.join(work, "landing", S.LANDING_DATASET)
-        summary = run_reported(store, log.read(), read_raw_csv(spark, landing, multiline=True), run, CLEANSE_CONSUMER,
+        summary = run_reported(store, log.read(), read_raw_records(spark, landing), run, CLEANSE_CONSUMER,
                                landed=listed_files(spark, landing))
         if summary.error:
             raise RuntimeError(summary.error)
@@ -137,6 +138,15 @@ def inbox_to_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("row_hash", "event_id", "path", "is_deleted"))
 
 
+def validated_inbox_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands every archive's CSV, checks it as a file and loads its valid records
+    once; the others are quarantined. Returns what became of each record."""
+    work = new_work_dir(spark, "checked-load")
+    store = CleansedStore(spark, os.path.join(work, "store"))
+    run = Run("checked_load", "checked_load", "checked-load", INGEST_AT)
+    return load_checked(store, source_archives(spark, tables_dir), os.path.join(work, "landing"), os.path.join(work, "run"), run)
+
+
 def arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sends one notification line per new landed results file, found in storage
     notices, and returns what the channel received. Posting them again sends nothing."""

@@ -58,18 +58,22 @@ def validate_records(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_number", "valid", "error_count"))
 
 
+def record_errors() -> Column:
+    """The errors of a parsed record as an array of (field, rule, value)."""
+    wrong_width = F.col("field_count") != FIELD_COUNT
+    width_error = F.array(F.struct(
+        F.lit(None).cast("string").alias("field"), F.lit(R.RULE_FIELD_COUNT).alias("rule"),
+        F.col("field_count").cast("string").alias("value")))
+    return F.when(wrong_width, width_error).otherwise(R.rule_errors(record_field))
+
+
 def error_report(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per failing field of accepted files: file_path, line_number,
     field, rule, value as read; a record of the wrong width gives one
     ``field_count`` row whose value is its field count. ``parsed`` reuses
     records already parsed from ``lines``."""
     recs = accepted_records(parsed if parsed is not None else parsed_records(lines))
-    wrong_width = F.col("field_count") != FIELD_COUNT
-    width_error = F.array(F.struct(
-        F.lit(None).cast("string").alias("field"), F.lit(R.RULE_FIELD_COUNT).alias("rule"),
-        F.col("field_count").cast("string").alias("value")))
-    errors = F.when(wrong_width, width_error).otherwise(R.rule_errors(record_field))
-    return (recs.select("file_path", "line_number", F.explode(errors).alias("e"))
+    return (recs.select("file_path", "line_number", F.explode(record_errors()).alias("e"))
             .select("file_path", "line_number", "e.field", "e.rule", "e.value"))
 
 

@@ -118,10 +118,10 @@ EMPTY_AS_NULL_FIELDS = (
 # A plain decimal number, optionally signed, with an optional exponent and
 # surrounding white space. NaN, inf, hex and suffixed literals do not match.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# An integer rank: optionally signed digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+# An integer rank: optionally signed digits, nothing else, not even a line break.
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # The only accepted date layout.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 # Fixed names used by the pipeline's tables and events.
 SOURCE_SYSTEM = "results_feed"

@@ -18,6 +18,10 @@ file in one task, so the sum is computed in two levels instead:
      and the records ended before it;
   3. the chunk offsets are joined back, giving each line its record number.
 
+A file on storage is read by many tasks, each a split of it. ``read_lines``
+takes these splits as the chunks, so record numbers follow from the splits'
+offsets and the quotes and records in each, and no line has to know its number.
+
 Single-line records (nearly all) are parsed in place; only lines of
 multi-line records are grouped to join their text. Fields are split on
 commas outside quotes with a regular expression and unquoted, all in JVM
@@ -26,7 +30,7 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CHUNK_LINES = 100_000
@@ -36,6 +40,22 @@ CHUNK_LINES = 100_000
 _FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of all files under ``path``: file_path, chunk, line_index, line.
+
+    ``chunk`` is the byte offset of the split that a line was read in, and
+    ``line_index`` ascends within it."""
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("chunk"),
+                    F.monotonically_increasing_id().alias("line_index"), F.col("value").alias("line")))
+
+
+def _chunked(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """(file_path, chunk, line_index, line), with chunks of line indices where ``lines`` brings none."""
+    chunk = F.col("chunk") if "chunk" in lines.columns else F.floor(F.col("line_index") / chunk_lines)
+    return lines.select("file_path", chunk.alias("chunk"), "line_index", "line")
+
+
 def _quotes(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
@@ -46,8 +66,7 @@ def _chunk_summaries(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
     Built from the lines directly: each chunk's (line_index, quotes) pairs,
     at most ``chunk_lines`` small structs, are sorted and folded."""
-    pairs = (lines.select("file_path", "line_index", _quotes(F.col("line")).alias("q"))
-             .withColumn("chunk", F.floor(F.col("line_index") / chunk_lines)))
+    pairs = _chunked(lines, chunk_lines).select("file_path", "chunk", "line_index", _quotes(F.col("line")).alias("q"))
     folded = F.aggregate(
         F.sort_array(F.collect_set(F.struct("line_index", "q"))),
         F.struct(F.lit(0).cast("bigint").alias("q"), F.lit(0).cast("bigint").alias("even"),
@@ -70,8 +89,7 @@ def numbered_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFram
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     # Copies of a line sit next to each other in the chunk's sort order, so
     # comparing with the previous row drops them without another aggregation.
-    rows = (lines.select("file_path", "line_index", "line")
-            .withColumn("chunk", F.floor(F.col("line_index") / chunk_lines))
+    rows = (_chunked(lines, chunk_lines)
             .withColumn("_prev", F.lag("line_index").over(in_chunk))
             .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_index")))
             .drop("_prev")
@@ -94,7 +112,7 @@ def numbered_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFram
     odd_in = F.col("enter_odd").cast("int")
     ended_here = F.when(F.col("enter_odd"), F.col("odd_before")).otherwise(F.col("even_before"))
     return joined.select(
-        "file_path", "line_index", "line",
+        "file_path", "chunk", "line_index", "line",
         (F.col("ended_before") + ended_here + 1).alias("record_number"),
         (((odd_in + F.col("local_q") - F.col("q")) % 2) == 0).alias("starts"),
         (((odd_in + F.col("local_q")) % 2) == 0).alias("ends"),
@@ -117,7 +135,7 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
                       F.col("line").alias("text")))
     parts = (numbered.where(~(F.col("starts") & F.col("ends")))
              .groupBy("file_path", "record_number")
-             .agg(F.sort_array(F.collect_list(F.struct("line_index", "line"))).alias("parts")))
+             .agg(F.sort_array(F.collect_list(F.struct("chunk", "line_index", "line"))).alias("parts")))
     multi = parts.select(
         "file_path", "record_number",
         F.col("parts")[0]["line_index"].alias("first_line_index"),
