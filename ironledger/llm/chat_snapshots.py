@@ -14,7 +14,8 @@ def complete_conversations(turns: DataFrame, id_column: str = "conv_id", turn_co
 
     Returns (id, n_turns, text) with every turn as ``<|role|>``, a line break,
     its text and a line break. Turns follow their number; those of equal number
-    follow role and text, and exact repeats of a turn count once. A null text is
+    come in an order that depends on role and text alone, so that the same turns
+    begin alike everywhere, and exact repeats of a turn count once. A null text is
     empty, a null role ``unknown``. Conversations that are equal throughout are
     all kept, as neither is longer. Turns with a null id form one conversation. Other columns are ignored.
 
@@ -29,7 +30,8 @@ def complete_conversations(turns: DataFrame, id_column: str = "conv_id", turn_co
                         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     order = Window.partitionBy("id").orderBy("turn", "h1", "h2")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = said.select("id", "turn", F.xxhash64("role", "text").alias("h1"), F.xxhash64(F.lit(1), "text", "role").alias("h2"))
+    hashes = F.xxhash64("role", "text").alias("h1"), F.xxhash64(F.lit(1), "text", "role").alias("h2")
+    marked = said.select("id", "turn", *hashes)
     repeat = F.struct("turn", "h1", "h2").eqNullSafe(F.lag(F.struct("turn", "h1", "h2")).over(order))
     rolling = (marked.withColumn("repeat", repeat).where(~F.col("repeat"))
                .withColumn("position", F.row_number().over(order))
@@ -40,7 +42,7 @@ def complete_conversations(turns: DataFrame, id_column: str = "conv_id", turn_co
     inner = stages.put(prefixes.where(~F.col("last")).select("position", "p1", "p2").distinct(), "inner")
     longest = stages.put(prefixes.where("last").join(inner, ["position", "p1", "p2"], "left_anti").select("id"), "longest")
     return (said.join(longest, "id", "left_semi")
-            .groupBy("id").agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("turn", "role", "text")))).alias("turns"))
+            .groupBy("id").agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("turn", *hashes, "role", "text")))).alias("turns"))
             .select(F.col("id.value").alias(id_column), F.size("turns").alias("n_turns"),
                     F.array_join(F.transform("turns", lambda t: F.concat(
                         F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n"))), "").alias("text")))

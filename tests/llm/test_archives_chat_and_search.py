@@ -41,6 +41,20 @@ def test_conversations_that_begin_longer_ones_go(spark):
     assert complete_conversations(table.limit(0)).count() == 0
 
 
+def test_turns_of_one_number_come_in_one_order(spark):
+    # Chat turns made up for the test; each odd conversation lacks the last turn that the one before has.
+    full = {n: [(0, "user", f"{n}a"), (0, "user", f"{n}b"), (0, "bot", f"{n}c"), (1, "user", "end")] for n in range(0, 40, 2)}
+    turns = [(n, *t) for n, said in full.items() for t in said] + [(n + 1, *t) for n, said in full.items() for t in said[:3]]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    kept = complete_conversations(table).collect()
+    assert {r.conv_id for r in kept} == full.keys()
+    # What a rendered conversation begins with is also left out when it is logged by itself.
+    first = [(r.conv_id, r.text.split("<|")[1:3]) for r in kept]
+    shorter = [(n + 1, 0, *turn.rstrip("\n").split("|>\n")) for n, parts in first for turn in parts]
+    again = table.where("conv_id % 2 = 0").union(spark.createDataFrame(shorter, table.schema))
+    assert {r.conv_id for r in complete_conversations(again).collect()} == full.keys()
+
+
 def test_turns_without_an_id_are_one_conversation(spark):
     # Chat turns made up for the test.
     turns = [(None, 0, "user", "hi"), (None, 1, "bot", "yes"), (1, 0, "user", "hi"), (2, 0, "user", "no")]
