@@ -32,10 +32,10 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = [(x[first[1:]] - x[first[:-1]]).view(np.int64) for x in each]
         some = np.diff(first) > 0
         yield pa.record_batch([
-            batch.column("id"), *(pa.array(x, mask=~some) for x in content),
+            batch.column("id"), batch.column("doc"), *(pa.array(x, mask=~some) for x in content),
             list_column(pa.array(bands.reshape(-1).view(np.int64)), np.arange(len(bands) + 1) * bands.shape[1]),
             *(pa.array(sketch[:, k].view(np.int64)) for k in (0, 1))],
-            names=["id", "content1", "content2", "bands", "code1", "code2"])
+            names=["id", "doc", "content1", "content2", "bands", "code1", "code2"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +78,14 @@ def similar_bags(hashes: np.ndarray, counts: np.ndarray, first: np.ndarray, mayb
     return near
 
 
+def _same_document(signed: DataFrame, first_of: DataFrame) -> DataFrame:
+    """Links between the different texts of a repeated id."""
+    several = (signed.where("doc is not null and content1 is not null").groupBy("doc")
+               .agg(F.min("content1").alias("low"), F.max("content1").alias("high")).where("low < high").select("doc"))
+    texts = signed.join(several, "doc").select("doc", "content1", "content2").join(first_of, ["content1", "content2"])
+    return texts.join(texts.groupBy("doc").agg(F.min("first_id").alias("a")), "doc").select("a", F.col("first_id").alias("b"))
+
+
 def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups documents whose bags of five-word shingles have a weighted Jaccard similarity of 0.8 or more.
 
@@ -85,30 +93,33 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id", te
     reachable over such links), and ``kept`` (true for that one document).
     Letter case of ASCII letters and the kind of white space do not matter. A
     text under five words is one shingle; null, empty and blank texts resemble
-    nothing and stay alone. Rows of a repeated id count as one document. Other
-    columns are ignored.
+    nothing and stay alone. Rows of a repeated id count as one document, which
+    resembles whatever any of its texts resembles; rows without an id share one
+    row of the result. Other columns are ignored.
 
     Equal bags are collapsed first, so a group of exact copies costs one
     comparison however large it is. Signatures then band the distinct texts
     into buckets, and texts linked through buckets are compared in full."""
     stages = Stages(documents.sparkSession, "near-dup-text")
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    doc, text = F.col(id_column).cast("long"), F.col(text_column).cast("string")
+    texts = documents.select(F.xxhash64(doc, text).alias("id"), doc.alias("doc"), text.alias("text"))
     signed = stages.put(texts.mapInArrow(
-        _signed, "id long, content1 long, content2 long, bands array<long>, code1 long, code2 long"), "signatures")
+        _signed, "id long, doc long, content1 long, content2 long, bands array<long>, code1 long, code2 long"), "signatures")
     content = ["content1", "content2"]
-    first_of = stages.put(signed.where("content1 is not null").groupBy(*content).agg(F.min("id").alias("first_id")), "contents")
+    first_of = stages.put(signed.where("content1 is not null").groupBy(*content).agg(F.min("id").alias("first_id"), F.min("doc").alias("least")), "contents")
     distinct = signed.join(first_of.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     candidates = bucket_links(stages, distinct.select(F.explode("bands").alias("bucket"), "id", "code1", "code2"), SKETCH_RADIUS)
     groups = components(stages, candidates, "candidates")
     sized = stages.put(groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
                        .join(signed.select("id", "code1", "code2").dropDuplicates(["id"]), "id"), "candidate_groups")
     # Every group has two members or more; saying so lets Spark keep the texts of all other documents in place.
-    compared = in_blocks(sized.where("members > 1").join(texts, "id"), ["component"], "members", size=256)
+    compared = in_blocks(sized.where("members > 1").join(texts.drop("doc"), "id"), ["component"], "members", size=256)
     similar = stages.put(compared.mapInArrow(_verified, EDGE), "similar", FILTER_JOINS)
-    linked = components(stages, similar, "links")
-    named = stages.put(first_of.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
-                       .select(*content, F.coalesce("component", "first_id").alias("group_id")), "groups")
+    linked = components(stages, similar.union(_same_document(signed, first_of)), "links")
+    grouped = first_of.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
+    smallest = grouped.groupBy("component").agg(F.min("least").alias("group_id"))
+    named = stages.put(grouped.join(smallest, "component").select(*content, "group_id"), "groups")
     stages.drop_all_but("signatures", "groups")
-    return (signed.select("id", *content).join(named, content, "left")
-            .groupBy("id").agg(F.min(F.coalesce("group_id", "id")).alias("group_id"))
-            .select(F.col("id").alias(id_column), "group_id", (F.col("id") == F.col("group_id")).alias("kept")))
+    return (signed.select("doc", *content).join(named, content, "left")
+            .groupBy("doc").agg(F.min(F.coalesce("group_id", "doc")).alias("group_id"))
+            .select(F.col("doc").alias(id_column), "group_id", F.col("doc").eqNullSafe(F.col("group_id")).alias("kept")))

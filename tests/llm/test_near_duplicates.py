@@ -71,6 +71,15 @@ def test_no_documents(documents_of):
     assert [tuple(r) for r in near_duplicate_documents(documents_of([None])).collect()] == [(0, 0, True)]
 
 
+def test_all_texts_of_a_repeated_id_count(spark):
+    rng = random.Random(9)
+    own = [" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(60)]
+    # Each id under 30 has two texts; documents from 100 and 200 on are near copies of either.
+    rows = [(n % 30, text) for n, text in enumerate(own)] + [(100 + n, own[n] + " end") for n in range(30)] + [(200 + n, own[30 + n] + " end") for n in range(30)]
+    found = {r.doc_id: r.group_id for r in near_duplicate_documents(spark.createDataFrame([*rows, (None, "x"), (None, "y")], "doc_id long, text string")).collect()}
+    assert found == {**{n + more: n for n in range(30) for more in (0, 100, 200)}, None: None}
+
+
 def by_pairs(vectors, least=0.9):
     usable = {n: np.array(v, dtype=float) for n, v in enumerate(vectors) if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
     ids = list(usable)
