@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,6 @@ from ironledger.llm.batches import flat_bytes, slices
 from ironledger.llm.byte_network import WINDOW, ByteNetwork, text_windows, trained
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learned_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
@@ -48,7 +46,7 @@ def learned_languages(labelled: DataFrame, id_column: str = "doc_id", text_colum
 def _predicted(network: ByteNetwork | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            known = np.array([network is not None and bool(t) and _LETTER.search(t) is not None for t in batch.column("text").to_pylist()])
+            known = np.array([network is not None and any(map(str.isalpha, t or "")) for t in batch.column("text").to_pylist()])
             names, scores = np.full(len(known), UNKNOWN, dtype=object), np.zeros(len(known))
             if known.any():
                 raw, offsets = flat_bytes(batch.column("text").filter(pa.array(known)))
