@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ironledger.llm.stages import Stages
 
 SMALLEST_REVISIT = 1000
+#: An archive holds so many records and about so many bytes at most, as it is read back as one value.
+MOST_RECORDS, MOST_BYTES = 10_000, 1 << 29
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:page:"
 _LINE = "\r\n"
@@ -54,8 +56,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         _line("WARC-Refers-To", F.when(revisit, F.concat(F.lit(f"<{_ID}"), "original", F.lit(">")))),
         _line("WARC-Profile", F.when(revisit, REVISIT_PROFILE)), F.lit(f"Content-Type: application/http;msgtype=response{_LINE}"),
         _line("Content-Length", F.octet_length(block)), F.lit(_LINE), block)
+    largest = pages.agg(F.max(F.octet_length(F.col(html_column).cast("string")))).first()[0] or 0
+    records = max(1, min(MOST_RECORDS, MOST_BYTES // (largest + 1000)))
     (keyed.join(originals, "digest", "left").select(record.alias("value"))
-     .write.option("lineSep", _LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", 10_000).text(path))
+     .write.option("lineSep", _LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", records).text(path))
 
 
 def _headers(lines: io.BufferedIOBase) -> dict[str, str]:
