@@ -193,12 +193,29 @@ def joined_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def _cut(least_words: int):
+def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans, extended to the ends of characters that they split."""
+    def inside(at: int) -> bool:
+        return at < len(text) and text[at] & 0xC0 == 0x80
+
+    wider = []
+    for start, stop in spans:
+        while inside(start):
+            start -= 1
+        while inside(stop):
+            stop += 1
+        wider.append({"start": start, "stop": stop})
+    return joined_spans(wider)
+
+
+def _cut(least_words: int, characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "raw"):
             kept, removed = [], []
             for text, spans in zip(batch.column("raw").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 gone = [(a, b) for a, b in joined_spans(spans or []) if b - a >= LENGTH or len(text[a:b].split()) >= least_words]
+                if characters:
+                    gone = whole_characters(text, gone)
                 edges = [0, *(x for span in gone for x in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if gone else text)
                 removed.append([{"start": a, "stop": b} for a, b in gone])
@@ -210,7 +227,7 @@ def _cut(least_words: int):
 
 
 def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                              length: int = LENGTH, gram: int = GRAM, least_words: int = 0) -> DataFrame:
+                              length: int = LENGTH, gram: int = GRAM, least_words: int = 0, characters: bool = False) -> DataFrame:
     """Removes each byte covered by a ``length``-byte string that starts anywhere else in the corpus too.
 
     Texts are taken as UTF-8 bytes, null as empty; a match never spans two
@@ -221,7 +238,8 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
     must be unique; other columns are ignored.
 
     With ``least_words``, maximal spans of under 400 bytes stay if they have
-    fewer words than that, split at white space.
+    fewer words than that, split at white space. With ``characters``, a character
+    that a span splits goes as a whole, so what remains is text.
 
     Tasks sort the suffixes at their anchors and exchange them front-coded, by
     gram; equal contexts travel once per run with their number, so a passage
@@ -247,5 +265,5 @@ def without_repeated_passages(documents: DataFrame, id_column: str = "doc_id", t
     spans = stages.put(spans, "spans")
     stages.drop_all_but("spans")
     return (texts.join(spans, "id", "left").select("id", raw, "spans")
-            .mapInArrow(_cut(least_words), "id long, n_bytes long, kept binary, removed array<struct<start: long, stop: long>>")
+            .mapInArrow(_cut(least_words, characters), "id long, n_bytes long, kept binary, removed array<struct<start: long, stop: long>>")
             .withColumnRenamed("id", id_column))

@@ -88,12 +88,12 @@ def passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = without_repeated_passages(_table(spark, sf_dir, "documents"))
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return cut.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+                      F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of every document, learned from two thirds of the labelled ones."""
+    """The language of every document, learned from two thirds of the labelled ones; those without an id are not held out."""
     documents = _table(spark, sf_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     network = learned_languages(documents.where(~held_out))
     return identified_languages(documents, network, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -67,3 +69,12 @@ def test_documents_stay_where_no_language_is_labelled(spark):
 
 def test_run_writes_every_stage(spark, small_tables_dir, tokenizers_dir):
     assert corpus_pipeline.run(spark, small_tables_dir).where("length > 0").count() > 0
+
+
+def test_real_replacement_characters_stay(spark):
+    rng = random.Random(2)
+    own, passage = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(70)) for _ in range(2))
+    docs = spark.createDataFrame([(1, f"� {own}é{passage}"), (2, passage)], "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("test"), "n_chars": F.length("text")})
+    cut = {r.doc_id: r.text for r in corpus_pipeline.without_shared_passages(spark, docs, "").collect()}
+    assert cut == {1: f"� {own}é"}

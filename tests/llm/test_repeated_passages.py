@@ -6,7 +6,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ironledger.llm.repeated_passages import without_repeated_passages
+from ironledger.llm.repeated_passages import whole_characters, without_repeated_passages
 from ironledger.llm.suffix_runs import front_coded, merged
 
 
@@ -48,6 +48,13 @@ def test_standard_length(documents_of):
     assert found(documents_of(texts)) == by_windows(texts, 400)
 
 
+def test_split_characters_go_as_a_whole():
+    text = "aéé\ufffdb".encode()
+    assert whole_characters(text, [(2, 3)]) == [(1, 3)]
+    assert whole_characters(text, [(2, 4), (6, 7)]) == [(1, 8)]
+    assert whole_characters(text, [(0, 1), (8, 9)]) == [(0, 1), (8, 9)]
+
+
 def test_no_documents(documents_of):
     assert without_repeated_passages(documents_of([])).count() == 0
 
