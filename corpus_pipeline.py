@@ -51,11 +51,9 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Passages of 400 bytes count however few their words are, as some scripts do
     without spaces; those under 150 bytes are too short to be looked for. Where a
     cut splits a character, its other bytes go too. A null text becomes an empty one."""
-    whole = F.col("kept").cast("string")
     keyed = _keyed(docs)
-    cut = without_repeated_passages(keyed, "key", length=150, gram=64, least_words=51).where("n_bytes = 0 or length(kept) > 0").select(
-        "key", F.size("removed").alias("cuts"),
-        F.when(F.size("removed") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", "")).alias("text"))
+    cut = without_repeated_passages(keyed, "key", length=150, gram=64, least_words=51, characters=True).where(
+        "n_bytes = 0 or length(kept) > 0").select("key", F.size("removed").alias("cuts"), F.col("kept").cast("string").alias("text"))
     return keyed.select("key", "doc_id", "lang", "source", "n_chars").join(cut, "key").select(
         "doc_id", "text", "lang", "source", F.when(F.col("cuts") == 0, F.col("n_chars")).otherwise(F.length("text")).alias("n_chars"))
 
