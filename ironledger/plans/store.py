@@ -85,9 +85,9 @@ class CleansedStore:
         self.buckets = buckets
         self.spec = spec
         self.row_columns = row_columns(spec)
-        table = table or f"cleansed_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-        self.rows_table = f"{database}.{table}_rows"
-        self.deleted_table = f"{database}.{table}_deleted"
+        tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+        self.rows_table, self.deleted_table = (
+            f"{database}.{f'{table}_{kind}' if table else f'cleansed_{kind}_{tag}'}" for kind in ("rows", "deleted"))
         self._versions = SharedFolder(spark, os.path.join(root, "cleansed", "versions"))
         self.rows_path = os.path.join(root, "cleansed", *(self._versions.names()[-1:] or ["rows"]))
         self.deleted_path = os.path.join(root, "cleansed", "deleted")
