@@ -51,6 +51,17 @@ def number_value(value: Column) -> Column:
     )
 
 
+def known(column: str) -> Column:
+    """The column's text, NULL where it is empty."""
+    return F.nullif(F.col(column), F.lit(""))
+
+
+def amount(column: str) -> Column:
+    """The column's number; NULL where it is none or below zero."""
+    value = number_value(F.col(column))
+    return F.when(value >= 0, value)
+
+
 def enum_ok(value: Column, codes: list[str], allow_empty: bool) -> Column:
     v = text(value)
     ok = v.isin(codes)
