@@ -10,31 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironledger.llm.batches import list_column
-from ironledger.llm.links import bucket_links, components, facing, in_blocks, spanning_links, whole_groups
+from ironledger.llm.links import BLOCK, EDGE, components, edge_batch, facing, in_blocks, spanning_links, whole_groups
 from ironledger.llm.shingles import mix
 from ironledger.llm.stages import Stages
 from ironledger.llm.top_scores import finite_vectors, matrix
 
 COSINE = 0.9
-BITS = 128
-TABLE_BITS = 16
-MOST_TABLES = 192
+#: Bits of the code that are compared before vectors are; its parts, taken from all bits, are the buckets.
+CODE_BITS = 128
 #: Of sample pairs at the threshold, this share has to meet in a bucket.
 FOUND = 0.98
+#: Moving a vector's row to one more bucket costs as much as comparing so many codes.
+CODES_PER_MOVE = 100
 
 
-def balanced_rotations(sample: np.ndarray, bits: int = BITS, turns: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def balanced_rotations(sample: np.ndarray, bits: int, turns: int = 20, rows: int = 2000, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """(centre, projection) whose signs are balanced codes, by iterative quantisation.
 
     Takes the principal axes of the centred sample and turns them, step by
-    step, to where the values lie closest to their own signs. Vectors with
-    fewer dimensions than ``bits`` get several such rotations side by side."""
+    step, to where the values lie closest to their own signs. A code longer
+    than the vectors comes from several rotations, each learned from its own
+    draw of ``rows`` vectors and its own start."""
     random = np.random.default_rng(seed)
     centre = sample.mean(axis=0)
-    axes = np.linalg.eigh(np.cov(sample - centre, rowvar=False).reshape(sample.shape[1], -1))[1][:, ::-1][:, :bits // 2]
-    values = (sample - centre) @ axes
+    spread, axes = np.linalg.eigh(np.cov(sample - centre, rowvar=False).reshape(sample.shape[1], -1))
+    axes = axes[:, spread >= 1e-12 * spread[-1]]
     parts: list[np.ndarray] = []
-    while sum(p.shape[1] for p in parts) < bits:
+    for _ in range(-(-bits // axes.shape[1])):
+        values = (sample[random.integers(len(sample), size=min(rows, len(sample)))] - centre) @ axes
         rotation = np.linalg.qr(random.normal(size=(axes.shape[1],) * 2))[0]
         for _ in range(turns):
             left, _, right = np.linalg.svd(np.where(values @ rotation >= 0, 1.0, -1.0).T @ values)
@@ -55,62 +58,110 @@ def pairs_at(least: float, sample: np.ndarray, count: int = 2000, seed: int = 6)
     return one[some], least * one[some] + np.sqrt(1 - least * least) * away[some] / size[some, None], inside[some]
 
 
-def learned_tables(sample: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, int]:
-    """(centre, projection to codes, projection to buckets, bits per bucket, radius) that find pairs at cosine ``least``.
+class HammingTables:
+    """A learned code, cut into ``tables`` parts of ``width`` bits, each of which is a key of a row.
+
+    Wide parts make small buckets but need many tables to find as much. The
+    width is the cheapest for ``rows`` vectors, so buckets stay level as the
+    table grows. How often pairs at the threshold agree is measured on the
+    sample, after centring, as that widens angles where vectors share a
+    direction. Where no width finds enough of them, all rows share one bucket."""
+
+    def __init__(self, sample: np.ndarray, least: float, rows: int):
+        one, other, inside = pairs_at(least, sample)
+        kinds = [kind for kind in (inside, ~inside) if kind.any()]
+        self.centre, self.code = balanced_rotations(sample, 4 * CODE_BITS)
+        differ = np.concatenate([self._signs(one[i:i + 256]) != self._signs(other[i:i + 256]) for i in range(0, len(one), 256)] or [np.zeros((0, 4 * CODE_BITS))])
+        self.radius = int(np.quantile(differ[:, :CODE_BITS].sum(axis=1), 0.995)) if kinds else CODE_BITS
+        agree = 1 - differ.mean(axis=1)
+        counts = np.unique(np.ceil(1.1 ** np.arange(120)))
+
+        def needed(width: int) -> float:
+            missed = np.log1p(-np.minimum(agree ** width, 1 - 1e-12))
+            enough = [n for n in counts if all(np.exp(n * missed[kind]).mean() <= (1 - FOUND) / 2 for kind in kinds)]
+            return enough[0] if enough else np.inf
+
+        widths = range(int(np.log2(max(rows, 1))) + 1)
+        self.width = min(widths, key=lambda width: needed(width) * (1 + rows / 2 ** width / CODES_PER_MOVE))
+        while True:
+            self.tables = int(needed(self.width))
+            self.centre, self.code = balanced_rotations(sample, max(CODE_BITS, self.tables * self.width))
+            met = np.concatenate([(self.parts(one[i:i + 256]) == self.parts(other[i:i + 256])).any(axis=1) for i in range(0, len(one), 256)] or [np.zeros(0)])
+            if not self.width or all(met[kind].mean() >= FOUND for kind in kinds):
+                break
+            self.width -= 1
+
+    def _signs(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.centre) @ self.code >= 0
+
+    def _cut(self, signs: np.ndarray) -> np.ndarray:
+        return (signs[:, :self.tables * self.width].reshape(len(signs), self.tables, self.width) @ 2.0 ** np.arange(self.width)).astype(np.uint64)
+
+    def parts(self, vectors: np.ndarray) -> np.ndarray:
+        return self._cut(self._signs(vectors))
+
+    def coded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(id, buckets, code1, code2) of each vector."""
+        names = mix(np.arange(1, self.tables + 1, dtype=np.uint64))
+        rows = max(1, (1 << 20) // self.code.shape[1])
+        for whole in batches:
+            for at in range(0, whole.num_rows, rows):
+                batch = whole.slice(at, rows)
+                signs = self._signs(matrix(batch.column("vector")))
+                words = np.packbits(signs[:, :CODE_BITS], axis=1).view(np.int64)
+                buckets = mix(self._cut(signs) ^ names).reshape(-1).view(np.int64)
+                yield pa.record_batch([
+                    batch.column("id"), list_column(pa.array(buckets), np.arange(len(signs) + 1) * self.tables),
+                    pa.array(words[:, 0].copy()), pa.array(words[:, 1].copy())], names=["id", "buckets", "code1", "code2"])
+
+
+PLACE = ["bucket", "p", "q"]
 
-    Centring widens angles where vectors share a direction, so the number and
-    width of the tables and the radius follow from how pairs at the threshold
-    differ in this sample. Buckets are as narrow as ``MOST_TABLES`` allow."""
-    one, other, inside = pairs_at(least, sample)
-    centre, codes = balanced_rotations(sample)
 
-    def same(projection: np.ndarray) -> np.ndarray:
-        return ((one - centre) @ projection >= 0) == ((other - centre) @ projection >= 0)
+def _close(radius: int):
+    """Keeps rows whose code differs from another one in their bucket in at most ``radius`` bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, PLACE):
+            side, p, q = (table.column(c).to_numpy() for c in ("side", "p", "q"))
+            codes = np.column_stack([table.column(c).to_numpy().view(np.uint64) for c in ("code1", "code2")])
+            end = np.repeat(starts[1:], np.diff(starts))
+            close, one, step = np.zeros(len(codes), dtype=bool), np.arange(len(codes)), 1
+            while len(one := one[one + step < end[one]]):
+                near = np.bitwise_count(codes[one] ^ codes[one + step]).sum(axis=1, dtype=np.int64) <= radius
+                near &= (p[one] == q[one]) | (side[one] != side[one + step])
+                close[one[near]] = close[one[near] + step] = True
+                step += 1
+            yield from table.select([*PLACE, "side", "id"]).filter(pa.array(close)).to_batches()
+    return run
 
-    radius = int(np.quantile((~same(codes)).sum(axis=1), 0.995)) if len(one) else BITS
-    for width in range(TABLE_BITS, 0, -1):
-        projection = balanced_rotations(sample, MOST_TABLES * width, turns=0)[1]
-        met = np.logical_or.accumulate(same(projection).reshape(-1, MOST_TABLES, width).all(axis=2), axis=1)
-        share = np.min([met[kind].mean(axis=0) for kind in (inside, ~inside) if kind.any()] or [np.ones(MOST_TABLES)], axis=0)
-        if share[-1] >= FOUND:
-            break
-    tables = min(MOST_TABLES, int(np.count_nonzero(share < FOUND)) + 1)
-    return centre, codes, projection[:, :tables * width], width, radius
 
+def _groups_near(batches: Iterator[pa.RecordBatch], keys: list[str], least: float) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each group's rows, with the matrix of which pairs have a cosine of ``least`` or more."""
+    for table, starts in whole_groups(batches, keys):
+        side, p, q = (table.column(c).to_numpy() for c in ("side", "p", "q"))
+        vectors = matrix(table.column("vector"))
+        for start, stop in zip(starts[:-1], starts[1:], strict=True):
+            own = vectors[start:stop]
+            near = (own @ own.T >= least) & facing(side[start:stop], p[start], q[start])
+            np.fill_diagonal(near, False)
+            yield table.slice(start, stop - start), near
 
-def _coded(centre: np.ndarray, codes: np.ndarray, projection: np.ndarray, width: int):
-    """Adds codes, and a bucket for each table."""
-    tables = projection.shape[1] // width
-    names = mix(np.arange(1, tables + 1, dtype=np.uint64))
-    places = 2.0 ** np.arange(width)
 
+def _linked(least: float):
+    """Enough true links to hold together what is linked within each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
-                vectors = matrix(batch.column("vector")) - centre
-                words = np.packbits(vectors @ codes >= 0, axis=1).view(np.int64)
-                parts = ((vectors @ projection >= 0).reshape(-1, tables, width) @ places).astype(np.uint64)
-                buckets = mix(parts ^ names)
-                yield pa.record_batch([
-                    batch.column("id"), list_column(pa.array(buckets.reshape(-1).view(np.int64)), np.arange(len(parts) + 1) * tables),
-                    pa.array(words[:, 0].copy()), pa.array(words[:, 1].copy())], names=["id", "buckets", "code1", "code2"])
+        for rows, near in _groups_near(batches, PLACE, least):
+            if near.any():
+                ids, links = rows.column("id").to_numpy(), spanning_links(near)
+                yield edge_batch(ids[links[:, 0]], ids[links[:, 1]])
     return run
 
 
-def _compared(least: float):
-    """Counts each vector's links within its candidate group; ``n`` is 0 in rows that report a link."""
+def _counted(least: float):
+    """Each vector's links within its component; a vector that stands for copies counts as often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["component", "p", "q"]):
-            ids, side, p, q = (table.column(c).to_numpy() for c in ("id", "side", "p", "q"))
-            vectors = matrix(table.column("vector"))
-            for start, stop in zip(starts[:-1], starts[1:], strict=True):
-                own, names = vectors[start:stop], ids[start:stop]
-                near = (own @ own.T >= least) & facing(side[start:stop], p[start], q[start])
-                np.fill_diagonal(near, False)
-                links, count = names[spanning_links(near)], near.sum(axis=1)
-                yield pa.record_batch([pa.array(np.concatenate([links[:, 0], names])), pa.array(np.concatenate([links[:, 1], names])),
-                                       pa.array(np.concatenate([np.zeros(len(links), np.int64), count]))], names=["a", "b", "n"])
+        for rows, near in _groups_near(batches, ["component", "p", "q"], least):
+            yield pa.record_batch([rows.column("id").combine_chunks(), pa.array(near @ rows.column("copies").to_numpy())], names=["id", "n"])
     return run
 
 
@@ -121,37 +172,46 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector_co
     Returns one row per input row: the id, ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest id reachable over links) and
     ``kept`` (true for that one). Vectors that are null, empty or zero, or hold
-    null or non-finite components, have no links. All vectors have one length
-    and ids are unique; other columns are ignored.
-
-    The code is learned from at most ``sample_rows`` vectors, picked by a hash
-    of their id, and then indexes all of them. Vectors become candidates where
-    they share a bucket of one of the tables and have close codes; groups of
-    candidates are compared in full, in blocks, and only counts and enough
-    links to hold a group together leave a task."""
+    null or non-finite components, have no links. All vectors have one length;
+    other columns are ignored. Rows that repeat an id count as one vector, even
+    if their vectors differ, and share its result; rows without an id have no links.
+
+    Equal vectors are compared once. The code is learned from at most
+    ``sample_rows`` vectors, picked by a hash of their id, and then indexes all
+    of them. Rows that share a part of the code and have close codes are
+    compared by their vectors, and only true links form components. Links are
+    then counted over each whole component, in blocks, so no pair becomes a row."""
     stages = Stages(rows.sparkSession, "near-dup-vectors")
-    finite = finite_vectors(rows, id_column, vector_column)
+    finite = finite_vectors(rows, id_column, vector_column).where("id IS NOT NULL")
     largest = F.array_max(F.transform("vector", F.abs))  # scaled first, so that squares neither vanish nor overflow
     scaled = finite.where(largest > 0).select("id", F.transform("vector", lambda x: x / largest).alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = stages.put(scaled.select("id", norm.alias("norm"), "vector").select(
-        "id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector")), "unit")
-    sample = unit.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
-    plain = rows.select(F.col(id_column).cast("long").alias("id"))
-    if sample.num_rows < 2:
-        return plain.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    *learned, radius = learned_tables(matrix(sample["vector"]), least)
-    coded = stages.put(unit.mapInArrow(_coded(*learned),
-                                       "id long, buckets array<long>, code1 long, code2 long"), "codes")
-    candidates = bucket_links(stages, coded.select(F.explode("buckets").alias("bucket"), "id", "code1", "code2"), radius)
-    groups = components(stages, candidates, "candidates")
-    sized = stages.put(groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component"), "groups")
-    compared = stages.put(in_blocks(sized.join(unit, "id"), ["component"], "members")
-                          .mapInArrow(_compared(least), "a long, b long, n long"), "compared")
-    counts = compared.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
-    linked = components(stages, compared.where("a <> b").select("a", "b"), "links")
-    return (plain.join(counts.join(linked, "id", "left"), "id", "left")
+        "id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
+        .withColumn("key", F.struct(F.xxhash64("vector").alias("one"), F.xxhash64(F.lit(1), "vector").alias("two"))), "unit")
+    keys = unit.groupBy("id").agg(F.min("key").alias("key"))
+    members = stages.put(keys.join(keys.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "key"), "members")
+    vectors = stages.put(unit.join(members.where("id = first").select("id", "key", "copies"), ["id", "key"])
+                         .dropDuplicates(["id"]).select("id", "copies", "vector"), "vectors")
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
+    result = members.select("id", "first", "copies")
+    if sample.num_rows > 1:
+        tables = HammingTables(matrix(sample["vector"]), least, vectors.count())
+        coded = stages.put(vectors.select("id", "vector").mapInArrow(tables.coded, "id long, buckets array<long>, code1 long, code2 long"), "codes")
+        placed = coded.select(F.explode("buckets").alias("bucket"), "id", "code1", "code2")
+        large = stages.put(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > BLOCK), "large_buckets")
+        dealt = in_blocks(placed.join(large, "bucket", "left").fillna(1, "members"), ["bucket"], "members")
+        close = stages.put(dealt.mapInArrow(_close(tables.radius), "bucket long, p int, q int, side int, id long"), "close")
+        together = close.join(vectors, "id").repartition(*PLACE).sortWithinPartitions(*PLACE)
+        groups = components(stages, together.mapInArrow(_linked(least), EDGE), "links")
+        sized = stages.put(groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component"), "groups")
+        counts = (in_blocks(sized.join(vectors, "id"), ["component"], "members").mapInArrow(_counted(least), "id long, n long")
+                  .groupBy("id").agg(F.sum("n").alias("n")))
+        result = result.join(groups.join(counts, "id").withColumnRenamed("id", "first"), "first", "left")
+    else:
+        result = result.withColumns({"component": F.col("first"), "n": F.lit(0)})
+    result = result.select("id", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return (rows.select(F.col(id_column).cast("long").alias("id")).join(result, "id", "left")
             .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_column) == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))

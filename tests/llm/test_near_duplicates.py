@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ironledger.llm.near_dup_text import near_duplicate_documents
-from ironledger.llm.near_dup_vectors import near_duplicate_vectors
+from ironledger.llm.near_dup_vectors import FOUND, HammingTables, near_duplicate_vectors, pairs_at
 
 
 def groups(ids, links):
@@ -136,3 +136,36 @@ def test_few_vectors(spark):
     assert [tuple(r) for r in near_duplicate_vectors(spark.createDataFrame([(4, [1.0, 2.0])], shape)).collect()] == [(4, 0, 4, True)]
     pair = near_duplicate_vectors(spark.createDataFrame([(4, [1.0, 2.0]), (9, [2.0, 4.0])], shape)).collect()
     assert sorted(map(tuple, pair)) == [(4, 1, 4, True), (9, 1, 4, False)]
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (None, [1.0, 0.0]), (4, [1.0, 0.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (None, 0, None, True), (4, 2, 1, False)]))
+
+
+@pytest.mark.parametrize("common", [0.0, 0.8])
+def test_buckets_stay_level_as_the_table_grows(common):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = np.column_stack([np.full(len(vectors), common), np.sqrt(1 - common * common) * vectors])
+    largest = []
+    for rows in (2_000, 20_000):
+        tables = HammingTables(vectors[:2_000], 0.9, rows)
+        largest.append(np.mean([np.unique(part, return_counts=True)[1].max() for part in tables.parts(vectors[:rows]).T]))
+        one, other, _ = pairs_at(0.9, vectors[-2_000:])
+        assert (tables.parts(one) == tables.parts(other)).any(axis=1).mean() >= FOUND - 0.03
+    assert largest[1] < 3 * largest[0]
+
+
+def test_vectors_that_share_a_direction_form_no_group_without_links(spark):
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(4_000, 64))
+    vectors = np.column_stack([np.full(len(vectors), 0.8), 0.6 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)])
+    count, component = by_pairs(vectors.tolist())
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table).collect()
+    assert all(r.n_links <= count[r.vec_id] for r in found)
+    assert sum(r.component_id == component[r.vec_id] for r in found) >= 0.99 * len(found)
