@@ -18,7 +18,7 @@ whole table as deleted. A listing of the landed files tells an absent file from
 one that holds only a header, which is an empty snapshot; without a listing, a
 file without rows counts as absent. One run works at a time; others are refused.
 Only counters reach the driver. A rerun after a
-failure at any step repeats nothing: the append is an anti join against stored
+failure at any step repeats nothing: the append leaves out stored
 hashes, the flags are recomputed whole, and process rows are keyed by
 process_id.
 """
@@ -37,8 +37,10 @@ from ironledger import schema as S
 from ironledger.operators import cleanse as C
 from ironledger.operators.events import NO_EVENT, event_files, process_entries
 from ironledger.operators.snapshots import hashed
+from ironledger.plans.models import export_parquet
 from ironledger.plans.outbox import Sink
 from ironledger.plans.store import CleansedStore, Run
+from ironledger.session import new_work_dir, settings
 
 _log = logging.getLogger("ironledger.cleanse")
 
@@ -117,6 +119,38 @@ def _stored_form(store: CleansedStore, rows: DataFrame, run: Run) -> DataFrame:
                         spec.source_system, spec.source_table)
 
 
+_BLOOM = "spark.sql.optimizer.runtime.bloomFilter"
+#: From this size of the snapshot on, Spark builds a Bloom filter of the new hashes and drops other rows as they are read.
+DROP_STORED_EARLY = {f"{_BLOOM}.enabled": "true", f"{_BLOOM}.applicationSideScanSizeThreshold": "256m", f"{_BLOOM}.creationSideThreshold": "100g"}
+
+
+def marked_hashes(store: CleansedStore, batch: DataFrame) -> DataFrame:
+    """(row_hash, stored) of each content of ``batch``: 1 if the store has it, else 0.
+
+    Written as a table of the run, so that what is new is known before whole rows
+    are handled. Only hashes are shuffled; the store's rows are read in place."""
+    hashes = hashed(batch, store.spec.source_columns).select("row_hash").distinct()
+    stored = store.rows().select("row_hash", F.lit(1).alias("stored"))
+    return export_parquet(hashes.join(stored, "row_hash", "left").select("row_hash", F.coalesce("stored", F.lit(0)).alias("stored")),
+                          os.path.join(new_work_dir(store.spark, "hashes"), "marked"))
+
+
+def only_new(candidates: DataFrame, marked: DataFrame) -> DataFrame:
+    """Candidates that are not stored. Most rows of a snapshot are: under
+    ``DROP_STORED_EARLY`` they go before their columns are aggregated, and
+    frequent new rows are still combined before the shuffle."""
+    return candidates.join(marked.where("stored < 1").select("row_hash"), "row_hash", "left_semi")
+
+
+def append_new(store: CleansedStore, candidates: DataFrame, batch: DataFrame, run: Run) -> tuple[int, DataFrame]:
+    """Appends the candidates that the store lacks. Returns their number, and the hashes of ``batch``."""
+    if store.rows().isEmpty():
+        return store.append_rows(_stored_form(store, candidates, run)), hashed(batch, store.spec.source_columns).select("row_hash")
+    marked = marked_hashes(store, batch)
+    with settings(store.spark, DROP_STORED_EARLY):
+        return store.append_rows(_stored_form(store, only_new(candidates, marked), run)), marked.select("row_hash")
+
+
 def append_by_event(store: CleansedStore, ingest_log: DataFrame, raw: DataFrame, run: Run) -> None:
     """Loads every event into an empty store with one append per event, as runs that follow each arrival do.
 
@@ -154,7 +188,7 @@ def cleanse_events(store: CleansedStore, raw: DataFrame, events: DataFrame, run:
         absent = files.join(there, "source_file", "left_anti").orderBy("event_id").first()
         if absent is not None:
             raise MissingFile(f"event {absent['event_id']} names a file that is not there: {absent['source_file']}")
-        rows_added = store.append_rows(_stored_form(store, C.unseen(credited_rows(store, batch), store.rows()), run))
+        rows_added, _ = append_new(store, credited_rows(store, batch), batch, run)
         if after_append is not None:
             after_append()
         newest = (events.where(has_file & (F.col("event_id") == F.lit(totals["last"])))
@@ -235,8 +269,7 @@ def cleanse_snapshot(store: CleansedStore, snapshot: DataFrame, run: Run) -> int
     spec = store.spec
     candidates = (C.candidate_rows(snapshot, spec=spec)
                   .withColumn("first_event_id", F.lit(None).cast("bigint")))
-    added = store.append_rows(_stored_form(store, C.unseen(candidates, store.rows()), run))
-    keep = hashed(snapshot, spec.source_columns).select("row_hash")
+    added, keep = append_new(store, candidates, snapshot, run)
     store.replace_deleted(C.deleted_hashes(store.rows(), keep))
     return added
 

@@ -1,9 +1,11 @@
-"""Session helpers: shared work folders."""
+"""Session helpers: shared work folders and passing settings."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"ironledger-{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Holds session settings for the jobs started inside, and puts the earlier ones back."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

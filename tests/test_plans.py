@@ -6,7 +6,8 @@ from ironledger.jobs import cleanse_jobs, landed_reports, snapshot_reports, vali
 from ironledger.jobs.snapshot_reports import LATEST_SNAPSHOT, raw_table
 from ironledger.operators import cleanse as C
 from ironledger.operators.snapshots import snapshot_rows
-from ironledger.plans.cleanse import pending, rows_of_files
+from ironledger.plans.cleanse import DROP_STORED_EARLY, marked_hashes, only_new, pending, rows_of_files
+from ironledger.session import settings
 
 
 def executed(df) -> str:
@@ -122,3 +123,17 @@ def test_hot_content_is_combined_before_the_shuffle(spark, tables_dir):
     got = {r[0]: r[1] for r in flags.collect()}
     want = {r[0]: r[1] for r in soft_delete_flags(raw, LATEST_SNAPSHOT).collect()}
     assert got == want
+
+
+def test_stored_rows_are_dropped_before_whole_rows_are_aggregated(spark, tables_dir):
+    store, _ = cleanse_jobs.full_cleanse(spark, tables_dir, "plan-early")
+    snapshot = snapshot_rows(raw_table(spark, tables_dir), LATEST_SNAPSHOT)
+    new = only_new(C.candidate_rows(snapshot), marked_hashes(store, snapshot))
+    # The table is small here, so the sizes from which on Spark does this are lowered.
+    small = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, DROP_STORED_EARLY | small):
+        lines = new._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    wide = next(i for i, line in enumerate(lines) if "Aggregate" in line and "max(name" in line)
+    dropped = next(i for i, line in enumerate(lines) if "bloom_filter_agg(xxhash64(row_hash" in line)
+    assert wide < dropped < next(i for i, line in enumerate(lines) if line.startswith("+- "))
+    assert new.count() == 0
