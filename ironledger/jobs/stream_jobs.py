@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over the tables folder, with a restart.
 
-Each report starts its stream over the table's Parquet file, lets it
+Each report starts its stream over the table's Parquet files, lets it
 consume everything (``availableNow``), starts it again from the same
 checkpoint to show a restart repeats nothing, and returns the final result.
 """
@@ -29,9 +29,8 @@ STREAM_CONSUMER = "results_stream"
 RESTARTS = 2
 
 
-def _table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1):
-    schema = read_table(spark, tables_dir, name).schema
-    return parquet_stream(spark, tables_dir, f"{name}.parquet", schema, files_per_trigger)
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return parquet_stream(spark, tables_dir, f"{name}.parquet", read_table(spark, tables_dir, name).schema)
 
 
 def stream_arrival_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def stream_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
     ckpt = os.path.join(store.root, "stream-checkpoint")
     raw = raw_table(spark, tables_dir)
     for _ in range(RESTARTS):
-        log = _table_stream(spark, tables_dir, "ingest_log", SC.EVENTS_PER_RUN)
+        log = _table_stream(spark, tables_dir, "ingest_log")
         SC.start_cleanse_stream(log, lambda: read_table(spark, tables_dir, "ingest_log"), store, raw,
                                 CLEANSE_RUN, STREAM_CONSUMER, ckpt).awaitTermination()
     return store.row_events()

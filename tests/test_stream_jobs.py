@@ -53,6 +53,21 @@ def test_stream_validation_equals_batch(spark, tables):
     assert rows(got) == rows(want)
 
 
+@pytest.fixture(scope="module")
+def foldered_tables(spark, small_tables_dir, tmp_path_factory):
+    """The small tables, each as a folder of three files."""
+    root = tmp_path_factory.mktemp("foldered")
+    for name in ("object_notices", "landed_lines", "ingest_log", "source_archives", "meet_results_raw"):
+        spark.read.parquet(f"{small_tables_dir}/{name}.parquet").repartition(3).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("job", ["stream_arrival_notifications", "stream_ingest_archives", "stream_cleanse"])
+def test_streams_read_tables_of_several_files(spark, small_tables_dir, foldered_tables, job):
+    got, want = (rows(getattr(stream_jobs, job)(spark, tables)) for tables in (foldered_tables, small_tables_dir))
+    assert got and got == want
+
+
 def test_stream_ingest_one_event_per_new_fingerprint_whatever_the_split(spark, tables_dir, tmp_path):
     import os
 
