@@ -32,7 +32,7 @@ def start_validation_stream(lines: DataFrame, work_dir: str, checkpoint: str,
         batch.select("file_path", "line_index", "line").write.mode("append").parquet(staged_path)
         touched = batch.select("file_path").distinct()
         staged = spark.read.schema(LINES_SCHEMA).parquet(staged_path)
-        lines_of_touched = staged.join(touched, "file_path", "left_semi")
+        lines_of_touched = staged.join(F.broadcast(touched), "file_path", "left_semi")
         (file_verdicts(lines_of_touched).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(verdicts_path))
 

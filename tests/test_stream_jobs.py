@@ -62,7 +62,7 @@ def foldered_tables(spark, small_tables_dir, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job", ["stream_arrival_notifications", "stream_ingest_archives", "stream_cleanse"])
+@pytest.mark.parametrize("job", ["stream_arrival_notifications", "stream_validate_landed_files", "stream_ingest_archives", "stream_cleanse"])
 def test_streams_read_tables_of_several_files(spark, small_tables_dir, foldered_tables, job):
     got, want = (rows(getattr(stream_jobs, job)(spark, tables)) for tables in (foldered_tables, small_tables_dir))
     assert got and got == want
