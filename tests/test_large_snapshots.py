@@ -29,6 +29,7 @@ FRAMES = {
     "empty_to_null": snapshot_reports.empty_to_null,
     "live_median_total_by_federation": snapshot_reports.live_median_total_by_federation,
     "live_rows_by_federation": snapshot_reports.live_rows_by_federation,
+    "results_star_schema": lambda s, t: snapshots.dedup(latest(s, t)),
 }
 
 
