@@ -33,6 +33,7 @@ FRAMES = {
     "row_hashes": snapshot_reports.row_hashes,
     "snapshot_dedup": snapshot_reports.snapshot_dedup,
     "typed_live_results": snapshot_reports.typed_live_results,
+    "rebuild_cleansed_from_raw": lambda s, t: snapshots.numbered(raw_table(s, t)),
 }
 
 
