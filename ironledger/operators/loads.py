@@ -49,8 +49,9 @@ def logged_files(events: DataFrame) -> DataFrame:
 def hash_events(raw: DataFrame, files: DataFrame, with_events: bool = False) -> DataFrame:
     """Per hash over the logged files: first_event_id, last_event_id,
     files_present, is_live and, with ``with_events``, the ascending
-    ``event_ids`` whose file holds it."""
-    rows = hashed(raw).join(files, "source_file")
+    ``event_ids`` whose file holds it. ``files`` has a row per file and is
+    broadcast, so no task gets all rows of a file."""
+    rows = hashed(raw).join(F.broadcast(files), "source_file")
     aggs = [F.min("first_event").alias("first_event_id"),
             F.max("last_event").alias("last_event_id"),
             F.size(F.collect_set("source_file")).alias("files_present"),
@@ -71,7 +72,7 @@ def file_stats(ingest_log: DataFrame, raw: DataFrame) -> DataFrame:
     a file (0 when the file has no rows). Row counts per file combine
     map-side to one row per file and task."""
     events = file_events(ingest_log)
-    counts = (raw.join(events.select(F.col("file").alias("source_file")).distinct(),
+    counts = (raw.join(F.broadcast(events.select(F.col("file").alias("source_file")).distinct()),
                        "source_file", "left_semi")
               .groupBy("source_file").agg(F.count(F.lit(1)).alias("source_rows")))
     return (events.join(counts, events["file"] == counts["source_file"], "left")
@@ -103,7 +104,7 @@ def snapshot_changes(ingest_log: DataFrame, raw: DataFrame) -> DataFrame:
     held = per_hash.select(F.posexplode("event_ids").alias("pos", "event_id"), "event_ids")
     held = held.withColumn("holder_before",
                            F.when(F.col("pos") > 0, F.element_at("event_ids", F.col("pos"))))
-    marked = (held.join(events.select("event_id", "prev_event_id"), "event_id")
+    marked = (held.join(F.broadcast(events.select("event_id", "prev_event_id")), "event_id")
               .groupBy("event_id")
               .agg(F.count(F.lit(1)).alias("distinct_rows"),
                    F.count_if(F.col("pos") == 0).alias("new_rows"),
@@ -134,7 +135,7 @@ def live_as_of(ingest_log: DataFrame, raw: DataFrame, moment) -> DataFrame:
         "is_as_of",
         F.col("event_id") == F.max(F.when(not_after, F.col("event_id"))).over(Window.partitionBy()))
     files = logged_files(marked.drop("ingest_ts"))
-    return (hashed(raw).join(files, "source_file")
+    return (hashed(raw).join(F.broadcast(files), "source_file")
             .groupBy("row_hash")
             .agg(F.min("first_event").alias("first_event_id"), F.max("is_as_of").alias("live"))
             .where("live")

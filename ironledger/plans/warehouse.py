@@ -22,6 +22,7 @@ from ironledger import schema as S
 from ironledger.plans.ingest import INGEST_LOG_SCHEMA, IngestLogTable
 from ironledger.plans.shared_files import SharedFolder
 from ironledger.plans.store import DEFAULT_BUCKETS, PROCESS_LOG_SCHEMA, CleansedStore
+from ironledger.session import UNSORTED_WRITE, settings
 
 TABLES = [("raw", "meet_results_raw"), ("cleansed", "meet_results"), ("metadata", "data_ingest_log"), ("metadata", "data_process_log")]
 
@@ -73,8 +74,9 @@ class Warehouse:
         Rebalancing writes files of even size, however many rows a landing date has."""
         table = self.name("meet_results_raw")
         known = self.spark.table(table).select("source_file").distinct()
-        fresh = rows.join(known, "source_file", "left_anti").select(*S.RAW_COLUMNS, "source_file", *S.PARTITION_COLUMNS)
-        fresh.hint("rebalance", *(F.col(c) for c in S.PARTITION_COLUMNS)).write.insertInto(table)
+        fresh = rows.join(F.broadcast(known), "source_file", "left_anti").select(*S.RAW_COLUMNS, "source_file", *S.PARTITION_COLUMNS)
+        with settings(self.spark, UNSORTED_WRITE):
+            fresh.hint("rebalance", *(F.col(c) for c in S.PARTITION_COLUMNS)).write.insertInto(table)
 
     def add_events(self, events: DataFrame) -> None:
         """Appends ingest events whose id is not logged yet."""

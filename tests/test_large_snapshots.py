@@ -35,6 +35,7 @@ FRAMES = {
     "typed_live_results": snapshot_reports.typed_live_results,
     "rebuild_cleansed_from_raw": lambda s, t: snapshots.numbered(raw_table(s, t)),
     "invalid_rate_by_federation": snapshot_reports.invalid_rate_by_federation,
+    "warehouse_tables": logged,
 }
 
 
