@@ -39,9 +39,12 @@ def body_records(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
-    """Records of files whose header is accepted."""
+    """Records of files whose header is accepted.
+
+    The accepted files are few and broadcast, so a large file's records stay
+    spread over their tasks."""
     ok_files = header_verdicts(parsed).where("header_ok").select("file_path")
-    return body_records(parsed).join(ok_files, "file_path", "left_semi")
+    return body_records(parsed).join(F.broadcast(ok_files), "file_path", "left_semi")
 
 
 def checked(records: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def parsed_headers(lines: DataFrame) -> DataFrame:
     firsts = (lines.join(begins, ["file_path", "line_index"]).select("file_path", F.col("line").alias("text"))
               .dropDuplicates(["file_path"]))
     is_open = _quotes(F.col("text")) % 2 == 1
-    longer = (numbered_lines(lines.join(firsts.where(is_open), "file_path", "left_semi")).where("record_number = 1")
+    longer = (numbered_lines(lines.join(F.broadcast(firsts.where(is_open)), "file_path", "left_semi")).where("record_number = 1")
               .groupBy("file_path").agg(F.sort_array(F.collect_list(F.struct("line_index", "line"))).alias("parts"))
               .select("file_path", F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text")))
     return _parsed(firsts.where(~is_open).unionByName(longer).withColumn("record_number", F.lit(1)))
