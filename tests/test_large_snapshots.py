@@ -37,6 +37,7 @@ FRAMES = {
     "invalid_rate_by_federation": snapshot_reports.invalid_rate_by_federation,
     "warehouse_tables": logged,
     "validation_errors_by_rule": landed_reports.validation_errors_by_rule,
+    "lifter_summary": lambda s, t: lifters.lifter_summary(latest(s, t)),
 }
 
 
