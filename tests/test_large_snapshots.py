@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ironledger.jobs import landed_reports, snapshot_reports
+from ironledger.jobs import history_reports, landed_reports, snapshot_reports
 from ironledger.jobs.snapshot_reports import LATEST_SNAPSHOT, raw_table
 from ironledger.operators import cleanse, lifters, snapshots
 from ironledger.plans.cleanse import rows_of_files
@@ -48,3 +48,18 @@ def test_no_join_gathers_a_file(spark, small_tables_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = FRAMES[name](spark, small_tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert not DEALT_BY_FILE.search(plan)
+
+
+@pytest.mark.parametrize("report", [history_reports.hashed_raw_reports])
+def test_copies_by_date_are_written_without_sorting_rows(spark, small_tables_dir, monkeypatch, report):
+    from pyspark.sql import DataFrameWriter
+
+    plain, held = DataFrameWriter.parquet, []
+
+    def parquet(writer, *args, **options):
+        held.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        plain(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    report(spark, small_tables_dir)
+    assert held and min(held) > 0
