@@ -51,7 +51,7 @@ def test_no_join_gathers_a_file(spark, small_tables_dir, name):
     assert not DEALT_BY_FILE.search(plan)
 
 
-@pytest.mark.parametrize("report", [history_reports.hashed_raw_reports])
+@pytest.mark.parametrize("report", [history_reports.hashed_raw_reports, snapshot_reports.raw_partitions])
 def test_copies_by_date_are_written_without_sorting_rows(spark, small_tables_dir, monkeypatch, report):
     from pyspark.sql import DataFrameWriter
 
