@@ -40,7 +40,7 @@ CHUNK_LINES = 100_000
 _FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text lines of all files under ``path``: file_path, chunk, line_index, line.
 
     ``chunk`` is the byte offset of the split that a line was read in, and

@@ -8,12 +8,13 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ironledger import schema as S
 from ironledger.jobs import ingest_reports
-from ironledger.session import new_work_dir
+from ironledger.session import new_work_dir, settings
 from ironledger.sources.csv_records import read_lines
-from ironledger.sources.raw import read_raw_csv, read_raw_records
+from ironledger.sources.raw import read_raw_csv, read_raw_records, read_snapshot_csv, snapshot_schema
 from tests import brute_csv
 
 
@@ -65,3 +66,22 @@ def test_one_file_in_many_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(map(tuple, found)) == sorted(map(tuple, read_raw_csv(spark, root, multiline=True).collect()))
     assert len(found) == 2000
+
+
+def test_snapshot_and_table_share_a_file_among_tasks(spark):
+    # Records made up for the test: line breaks, doubled quotes, empty and missing values, outer spaces.
+    root = new_work_dir(spark, "shared-file").removeprefix("file:")
+    folder = os.path.join(root, "year=2024", "month=06", "day=01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "r.csv"), "w", newline="") as out:
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow(S.SOURCE_HEADER)
+        writer.writerows([f"n{n}", 'two\nlines, "quoted"\n' if n % 3 else " é ", *["", str(n)] * (20 if n % 7 else 3)] for n in range(2000))
+        out.write('\nlast,"",,x\n')
+    plain = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for found, path, schema in ((read_snapshot_csv(spark, folder, multiline=True), folder, snapshot_schema()),):
+            expected = spark.read.schema(schema).options(**plain).csv(path)
+            assert found.columns == expected.columns
+            assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+            assert found.select(F.spark_partition_id()).distinct().count() > 5
