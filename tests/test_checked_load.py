@@ -14,7 +14,8 @@ from ironledger import schema as S
 from ironledger.jobs import ingest_reports
 from ironledger.session import new_work_dir, settings
 from ironledger.sources.csv_records import read_lines
-from ironledger.sources.raw import read_raw_csv, read_raw_records, read_snapshot_csv, snapshot_schema
+from ironledger.sources.raw import (
+    raw_schema, read_raw_csv, read_raw_records, read_snapshot_csv, register_raw_table, snapshot_schema)
 from tests import brute_csv
 
 
@@ -80,7 +81,8 @@ def test_snapshot_and_table_share_a_file_among_tasks(spark):
         out.write('\nlast,"",,x\n')
     plain = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        for found, path, schema in ((read_snapshot_csv(spark, folder, multiline=True), folder, snapshot_schema()),):
+        for found, path, schema in ((read_snapshot_csv(spark, folder, multiline=True), folder, snapshot_schema()),
+                                    (register_raw_table(spark, os.path.basename(root).replace("-", "_"), root), root, raw_schema())):
             expected = spark.read.schema(schema).options(**plain).csv(path)
             assert found.columns == expected.columns
             assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
