@@ -78,3 +78,12 @@ def test_real_replacement_characters_stay(spark):
         {"lang": F.lit("en"), "source": F.lit("test"), "n_chars": F.length("text")})
     cut = {r.doc_id: r.text for r in corpus_pipeline.without_shared_passages(spark, docs, "").collect()}
     assert cut == {1: f"� {own}é"}
+
+
+def test_language_stage_moves_each_text_once(spark):
+    docs = invented(spark, [(1, "some words", "en"), (2, None, "en"), (3, "12", None), (4, "des mots", "fr")])
+    found = corpus_pipeline.with_language(spark, docs, "")
+    assert {(r.doc_id, r.text, r.lang) for r in found.collect()} == {(1, "some words", "en"), (4, "des mots", "fr")}
+    plan = found._jdf.queryExecution().analyzed().toString()
+    carried = next(line for line in plan.splitlines() if "AS carried#" in line)
+    assert "doc_id" in carried and "struct(" in carried and ", text, text#" not in carried
